@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -15,11 +16,17 @@ def shared_root(spark: SparkSession) -> str:
     Stored tables, checkpoints and streaming state live under it, never in a
     machine-local temporary folder.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for tables and state")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for tables and state")
+        # A single-machine session has no shared storage: a fresh folder of
+        # its own is the shared folder.
+        root = tempfile.mkdtemp(prefix="martlet-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
