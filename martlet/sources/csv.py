@@ -59,9 +59,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an exported CSV with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+    # An unquoted empty field is null; a quoted empty field is an empty text.
+    # Reading with a null marker that never occurs in text keeps them apart.
+    options = dict(_CSV_OPTIONS, nullValue="\u0000", emptyValue="")
     return (
         spark.read.schema(schema)
-        .options(**{k: v for k, v in _CSV_OPTIONS.items() if k != "emptyValue"})
+        .options(**options)
         .option("multiLine", "true")
         .option("enforceSchema", "false")
         .csv(path)
