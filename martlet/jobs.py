@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.config import MART_TABLE, MartConfig
 from martlet.operators import analysis, audits, customers, orders, payments, reports
-from martlet.plans import adhoc
+from martlet.plans import adhoc, snapshot
 from martlet.schemas import MART
 from martlet.sources.csv import read_csv_text, read_csv_typed, write_csv
 from martlet.sources.store import dataset_root, read_stored, write_table
@@ -273,3 +273,9 @@ def review_score_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def unpaid_closed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     s = read_sources(spark, source_dir)
     return audits.unpaid_closed_orders(s.orders, s.payments)
+
+
+def mart_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs that differ between the feature table over orders purchased
+    before 2024-07-01 and the one over all orders."""
+    return snapshot.mart_snapshot_diff(read_sources(spark, source_dir))
