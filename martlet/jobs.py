@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.config import MART_TABLE, MartConfig
-from martlet.operators import analysis, audits, customers, orders, payments, reports
+from martlet.operators import analysis, audits, clustering, customers, orders, payments, propensity, reports
 from martlet.plans import adhoc, snapshot
 from martlet.schemas import MART
 from martlet.sources.csv import read_csv_text, read_csv_typed, write_csv
@@ -279,3 +279,16 @@ def mart_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs that differ between the feature table over orders purchased
     before 2024-07-01 and the one over all orders."""
     return snapshot.mart_snapshot_diff(read_sources(spark, source_dir))
+
+
+# Models over the feature table and the orders.
+def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clustering.kmeans_segments(_stored_mart(spark, source_dir))
+
+
+def repeat_buyer_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return propensity.repeat_buyer_model(_stored_mart(spark, source_dir))
+
+
+def cancel_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return propensity.cancel_propensity_model(read_sources(spark, source_dir))

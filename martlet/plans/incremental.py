@@ -11,8 +11,8 @@ Then only what the batch touches is recomputed from the landed rows:
 The stored feature table is the roll-up of the top regions, finished with
 defaults and rounding. When the top regions stay the same, changed pairs are
 merged into it and pairs that no longer qualify are deleted; when they
-change, it is rebuilt from the roll-up. The feature table's commit ledger
-records the applied batches: a batch already applied is skipped, and a batch
+change, it is rebuilt from the roll-up. A ledger entry for the batch is
+written last: a batch already applied is skipped, and a batch
 cut short by a failure is applied again from the previous committed state,
 so nothing counts twice. Each recomputation is absolute, never a delta on
 top of possibly already-updated state, which keeps re-running safe.
@@ -30,7 +30,7 @@ from martlet.operators.customers import finish_mart, orders_with_buyers, pair_ro
 from martlet.operators.orders import attach_order_facts, order_facts
 from martlet.schemas import MART, SOURCE_SCHEMAS
 from martlet.sources.tables import SourceTables, conform
-from martlet.sources.versioned import VersionedTable
+from martlet.sources.versioned import BatchLedger, VersionedTable
 
 _PAIR = ["user_id", "region"]
 
@@ -101,6 +101,7 @@ class IncrementalMart:
         self.pairs = VersionedTable(spark, f"{self.root}/state/pairs", PAIR_ROLLUP)
         self.regions = VersionedTable(spark, f"{self.root}/state/region_counts", REGION_COUNTS)
         self.stored = VersionedTable(spark, f"{self.root}/product_user_features", MART)
+        self.ledger = BatchLedger(spark, f"{self.root}/_applied")
 
     # Landing zone.
     def _landing(self, table: str) -> str:
@@ -120,10 +121,11 @@ class IncrementalMart:
         return SourceTables.from_dict({t: self._landed(t, upto) for t in SOURCE_SCHEMAS})
 
     def applied_batches(self) -> list[int]:
-        return self.stored.committed_versions()
+        return self.ledger.applied()
 
     def last_applied(self) -> int | None:
-        return self.stored.latest_version()
+        applied = self.applied_batches()
+        return applied[-1] if applied else None
 
     # Applying a batch.
     def apply(self, batch_id: int, batch: SourceTables) -> bool:
@@ -146,6 +148,7 @@ class IncrementalMart:
         pairs = self._refresh_pairs(landed, touched_pairs, batch_id, base)
         top, top_changed = self._refresh_regions(batch, landed, before, batch_id, base)
         self._refresh_stored(pairs, top, top_changed, touched_pairs, batch_id, base)
+        self.ledger.record(batch_id)
         return True
 
     def _touched_orders(self, batch: SourceTables) -> DataFrame:

@@ -105,3 +105,23 @@ class VersionedTable:
             for location in (self._version_path(version), f"{self.root}/_commits/v={version}"):
                 path = jvm.org.apache.hadoop.fs.Path(location)
                 path.getFileSystem(conf).delete(path, True)
+
+
+class BatchLedger:
+    """Append-only record of applied batch numbers, one marker per batch,
+    never pruned."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def applied(self) -> list[int]:
+        try:
+            rows = self.spark.read.schema(_LEDGER).json(self.root).collect()
+        except AnalysisException:
+            return []
+        return sorted({r["version"] for r in rows})
+
+    def record(self, batch_id: int) -> None:
+        marker = self.spark.createDataFrame([(batch_id,)], _LEDGER).coalesce(1)
+        marker.write.mode("overwrite").json(f"{self.root}/v={batch_id}")
