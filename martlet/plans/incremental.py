@@ -14,8 +14,9 @@ merged into it and pairs that no longer qualify are deleted; when they
 change, it is rebuilt from the roll-up. A ledger entry for the batch is
 written last: a batch already applied is skipped, and a batch
 cut short by a failure is applied again from the previous committed state,
-so nothing counts twice. Each recomputation is absolute, never a delta on
-top of possibly already-updated state, which keeps re-running safe.
+so nothing counts twice. Order facts and pair roll-ups are recomputed whole
+for what the batch touches, and region counts add the batch's matches to the
+counts of the previous applied batch, so re-running a batch is always safe.
 """
 
 from __future__ import annotations
