@@ -21,12 +21,17 @@ def null_key_condition(table: str) -> F.Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in SOURCE_KEYS[table]])
 
 
-def _orphans(sources: SourceTables, table: str, df: DataFrame) -> DataFrame:
-    if table == "shop_orders":
-        return df.join(sources.buyers.select("buyer_id"), "buyer_id", "left_anti")
-    if table == "buyers":
-        return df.join(sources.orders.select("buyer_id"), "buyer_id", "left_anti")
-    return df.join(sources.orders.select("order_id"), "order_id", "left_anti")
+def _orphan_count(sources: SourceTables, table: str, df: DataFrame) -> F.Column:
+    """Rows of ``table`` whose reference has no match. Rows are first counted
+    per reference value, so a value carried by a huge number of rows reaches
+    the anti join as a single row."""
+    key, other = {
+        "shop_orders": ("buyer_id", sources.buyers),
+        "buyers": ("buyer_id", sources.orders),
+    }.get(table, ("order_id", sources.orders))
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    targets = other.select(key).distinct()
+    return per_key.join(targets, key, "left_anti")
 
 
 def _metric_row(df: DataFrame, table: str, **metrics: F.Column) -> DataFrame:
@@ -62,7 +67,8 @@ def source_validation(sources: SourceTables, quarantine: str | None = None) -> D
         # Rows of one group are exact copies; grouping treats nulls as equal.
         copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(_metric_row(copies, table, repeated_rows=F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))))
-        parts.append(_metric_row(_orphans(sources, table, df), table, orphan_rows=F.count(F.lit(1))))
+        orphans = _orphan_count(sources, table, df)
+        parts.append(_metric_row(orphans, table, orphan_rows=F.coalesce(F.sum("n"), F.lit(0))))
     stacked = reduce(DataFrame.unionByName, parts)
     return stacked.groupBy("table_name").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("rows_read", "null_key_rows", "repeated_rows", "orphan_rows")]
@@ -121,10 +127,11 @@ def review_score_audit(reviews: DataFrame, config: MartConfig = MartConfig()) ->
 def unpaid_closed_orders(orders: DataFrame, payments: DataFrame, labels: Labels = Labels()) -> DataFrame:
     """Delivered or cancelled orders with no payment row; they drop out of
     the feature table's order counts."""
+    paid = payments.select("order_id").distinct()
     return (
         orders.where(is_closed("order_status", labels))
         .select("order_id", "buyer_id", "order_status", "order_purchase_ts")
-        .join(payments.select("order_id"), "order_id", "left_anti")
+        .join(paid, "order_id", "left_anti")
     )
 
 

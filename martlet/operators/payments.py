@@ -63,7 +63,12 @@ def order_installment_flag(payments: DataFrame) -> DataFrame:
     return order_payment_profile(payments).select("order_id", "used_installments_in_order")
 
 
-# Reference SQL over the source tables, for tests: the payment profile
+# Reference SQL over the source tables, for tests.
+PAYMENT_ROWS_SQL = """
+SELECT order_id, payment_sequential, payment_type, payment_installments FROM order_payments
+"""
+
+# The payment profile
 # written stage by stage, with a ranking window for the first payment.
 FIRST_PAYMENT_SQL = """
 SELECT order_id, payment_type AS first_payment_type

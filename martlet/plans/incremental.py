@@ -1,6 +1,7 @@
 """Keep the stored feature table current as batches of source rows arrive.
 
-Every batch is first landed as-is under ``<root>/landing/<table>/batch=<n>``.
+Every batch is first landed as-is under ``<root>/landing/batch=<n>``, one
+subfolder per table, in one write.
 Then only what the batch touches is recomputed from the landed rows:
 
 * order facts of the orders the batch mentions (in any of the five tables);
@@ -29,7 +30,8 @@ from pyspark.errors import AnalysisException
 from martlet.config import MartConfig
 from martlet.operators.customers import finish_mart, orders_with_buyers, pair_rollup, rank_regions
 from martlet.operators.orders import attach_order_facts, order_facts
-from martlet.schemas import MART, SOURCE_SCHEMAS
+from martlet.schemas import MART
+from martlet.sources.envelope import DATA_FIELDS, TABLE_COLUMN, split_envelope, tables_to_envelope
 from martlet.sources.tables import SourceTables, conform
 from martlet.sources.versioned import BatchLedger, VersionedTable
 
@@ -85,41 +87,68 @@ def add_region_matches(
     return counts.groupBy("region").agg(F.sum("cnt").cast("long").alias("cnt"))
 
 
+class Landing:
+    """Landed source rows: one folder per batch, one subfolder per table,
+    written in one job. Landing a batch again replaces its folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def land(self, batch_id: int, batch: SourceTables) -> None:
+        (
+            tables_to_envelope(batch)
+            .write.mode("overwrite")
+            .partitionBy(TABLE_COLUMN)
+            .parquet(f"{self.root}/batch={batch_id}")
+        )
+
+    def envelope(self) -> DataFrame:
+        """Every landed row; batch number and table name are the partition
+        folders, so filters on them prune folders."""
+        schema = T.StructType(
+            [*DATA_FIELDS, T.StructField("batch", T.LongType(), True), T.StructField(TABLE_COLUMN, T.StringType(), True)]
+        )
+        try:
+            return self.spark.read.schema(schema).parquet(self.root)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def sources(self, upto: int | None, landed: DataFrame | None = None) -> SourceTables:
+        """Rows landed by batches up to ``upto`` (none for None), per table."""
+        landed = self.envelope() if landed is None else landed
+        if upto is None:
+            landed = landed.where(F.lit(False))
+        return split_envelope(landed.where(F.col("batch") <= F.lit(upto if upto is not None else -1)))
+
+
 class IncrementalMart:
     """State and stored feature table under ``root``, refreshed per batch.
 
     ``config.top_regions`` must be a number; ``config.fill_missing`` applies
-    to the stored table.
+    to the stored table. ``keep_order_facts`` also keeps the per-order facts
+    current, for jobs that publish them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, config: MartConfig = MartConfig()):
+    def __init__(
+        self, spark: SparkSession, root: str, config: MartConfig = MartConfig(), keep_order_facts: bool = False
+    ):
         if config.top_regions is None:
             raise ValueError("incremental refresh keeps the top regions; use a number")
         self.spark = spark
         self.root = root.rstrip("/")
         self.config = config
+        self.keep_order_facts = keep_order_facts
         self.facts = VersionedTable(spark, f"{self.root}/state/order_facts", ORDER_FACTS)
         self.pairs = VersionedTable(spark, f"{self.root}/state/pairs", PAIR_ROLLUP)
         self.regions = VersionedTable(spark, f"{self.root}/state/region_counts", REGION_COUNTS)
         self.stored = VersionedTable(spark, f"{self.root}/product_user_features", MART)
         self.ledger = BatchLedger(spark, f"{self.root}/_applied")
+        self.landing = Landing(spark, f"{self.root}/landing")
 
-    # Landing zone.
-    def _landing(self, table: str) -> str:
-        return f"{self.root}/landing/{table}"
-
-    def _landed(self, table: str, upto: int) -> DataFrame:
-        # The batch number is the partition folder of each landed batch.
-        schema = T.StructType(SOURCE_SCHEMAS[table].fields + [T.StructField("batch", T.LongType(), True)])
-        try:
-            df = self.spark.read.schema(schema).parquet(self._landing(table))
-        except AnalysisException:
-            return self.spark.createDataFrame([], SOURCE_SCHEMAS[table])
-        return df.where(F.col("batch") <= upto).drop("batch")
-
-    def landed_sources(self, upto: int) -> SourceTables:
+    def landed_sources(self, upto: int, landed: DataFrame | None = None) -> SourceTables:
         """All rows landed by batches up to ``upto``."""
-        return SourceTables.from_dict({t: self._landed(t, upto) for t in SOURCE_SCHEMAS})
+        return self.landing.sources(upto, landed)
 
     def applied_batches(self) -> list[int]:
         return self.ledger.applied()
@@ -137,14 +166,15 @@ class IncrementalMart:
         if applied and batch_id < applied[-1]:
             raise ValueError(f"batch {batch_id} arrives after batch {applied[-1]} was applied")
         base = applied[-1] if applied else None
-        for table, df in batch.as_dict().items():
-            conform(df, table).write.mode("overwrite").parquet(f"{self._landing(table)}/batch={batch_id}")
         batch = batch.map(lambda table, df: conform(df, table))
-        landed = self.landed_sources(batch_id)
-        before = self.landed_sources(base) if base is not None else None
+        self.landing.land(batch_id, batch)
+        envelope = self.landing.envelope()
+        landed = self.landed_sources(batch_id, envelope)
+        before = self.landed_sources(base, envelope) if base is not None else None
 
         touched_orders = self._touched_orders(batch)
-        self._refresh_order_facts(landed, touched_orders, batch_id, base)
+        if self.keep_order_facts:
+            self._refresh_order_facts(landed, touched_orders, batch_id, base)
         touched_pairs = self._touched_pairs(landed, batch, touched_orders)
         pairs = self._refresh_pairs(landed, touched_pairs, batch_id, base)
         top, top_changed = self._refresh_regions(batch, landed, before, batch_id, base)

@@ -1,7 +1,7 @@
 """Versioned Parquet tables with a commit ledger.
 
-Each commit writes a complete new version to ``<root>/v=<n>`` and then a
-marker to ``<root>/_commits/v=<n>``; readers take the highest committed
+Each commit writes a complete new version to ``<root>/v=<n>`` and then an
+empty marker file ``<root>/_commits/<n>``; readers take the highest committed
 version. A crash between the two writes leaves the old version current, and
 repeating the commit with the same number overwrites the half-written one,
 so a job that re-runs a step after a failure never sees partial data.
@@ -12,9 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-_LEDGER = T.StructType([T.StructField("version", T.LongType(), False)])
+
+
+class _Markers:
+    """Empty marker files named by number in one folder of the table's file
+    system (local disk, HDFS or object store, as the path says)."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path(folder)
+        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._jvm = jvm
+
+    def numbers(self) -> set[int]:
+        if not self._fs.exists(self._path):
+            return set()
+        names = [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        return {int(n) for n in names if n.isdigit()}
+
+    def add(self, number: int) -> None:
+        self._fs.create(self._jvm.org.apache.hadoop.fs.Path(self._path, str(number)), True).close()
+
+    def remove(self, number: int) -> None:
+        self._fs.delete(self._jvm.org.apache.hadoop.fs.Path(self._path, str(number)), False)
 
 
 class VersionedTable:
@@ -25,16 +46,18 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self._written_this_run: list[int] = []
+        self._versions: set[int] | None = None
+        self._markers = _Markers(spark, f"{self.root}/_commits")
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/v={version}"
 
     def committed_versions(self) -> list[int]:
-        try:
-            rows = self.spark.read.schema(_LEDGER).json(f"{self.root}/_commits").collect()
-        except AnalysisException:
-            return []
-        return sorted({r["version"] for r in rows})
+        """Committed versions, read from storage once and then kept up to
+        date by this object's own commits (one writer per table)."""
+        if self._versions is None:
+            self._versions = self._markers.numbers()
+        return sorted(self._versions)
 
     def latest_version(self, at_most: int | None = None) -> int | None:
         """The highest committed version, or the highest not above ``at_most``."""
@@ -63,8 +86,9 @@ class VersionedTable:
         read back from storage."""
         out = df if self.schema is None else df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
         out.write.mode("overwrite").parquet(self._version_path(version))
-        marker = self.spark.createDataFrame([(version,)], _LEDGER).coalesce(1)
-        marker.write.mode("overwrite").json(f"{self.root}/_commits/v={version}")
+        self._markers.add(version)
+        self.committed_versions()
+        self._versions.add(version)
         if version not in self._written_this_run:
             self._written_this_run.append(version)
         self._drop_superseded()
@@ -102,26 +126,28 @@ class VersionedTable:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for version in stale:
-            for location in (self._version_path(version), f"{self.root}/_commits/v={version}"):
-                path = jvm.org.apache.hadoop.fs.Path(location)
-                path.getFileSystem(conf).delete(path, True)
+            self._markers.remove(version)
+            path = jvm.org.apache.hadoop.fs.Path(self._version_path(version))
+            path.getFileSystem(conf).delete(path, True)
+            self._versions.discard(version)
 
 
 class BatchLedger:
     """Append-only record of applied batch numbers, one marker per batch,
-    never pruned."""
+    never pruned. Read from storage once, then kept by this object."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._applied: set[int] | None = None
+        self._markers = _Markers(spark, self.root)
 
     def applied(self) -> list[int]:
-        try:
-            rows = self.spark.read.schema(_LEDGER).json(self.root).collect()
-        except AnalysisException:
-            return []
-        return sorted({r["version"] for r in rows})
+        if self._applied is None:
+            self._applied = self._markers.numbers()
+        return sorted(self._applied)
 
     def record(self, batch_id: int) -> None:
-        marker = self.spark.createDataFrame([(batch_id,)], _LEDGER).coalesce(1)
-        marker.write.mode("overwrite").json(f"{self.root}/v={batch_id}")
+        self._markers.add(batch_id)
+        self.applied()
+        self._applied.add(batch_id)

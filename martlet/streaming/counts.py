@@ -16,9 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martlet.config import Labels
 from martlet.operators.customers import orders_with_buyers
-from martlet.plans.incremental import add_region_matches
-from martlet.schemas import SOURCE_SCHEMAS
-from martlet.sources.tables import SourceTables
+from martlet.plans.incremental import Landing, add_region_matches
 from martlet.sources.versioned import VersionedTable
 from martlet.streaming.sources import envelope_stream, split_envelope, table_stream
 
@@ -91,37 +89,17 @@ class RegionOrderCounts:
         self.spark = spark
         self.root = root.rstrip("/")
         self.counts = VersionedTable(spark, f"{self.root}/region_counts")
-
-    def _landing(self, table: str) -> str:
-        return f"{self.root}/landing/{table}"
-
-    def _landed(self, table: str, upto: int | None) -> DataFrame:
-        from pyspark.sql import types as T
-
-        schema = T.StructType(SOURCE_SCHEMAS[table].fields + [T.StructField("batch", T.LongType(), True)])
-        empty = self.spark.createDataFrame([], SOURCE_SCHEMAS[table])
-        if upto is None:
-            return empty
-        try:
-            df = self.spark.read.schema(schema).parquet(self._landing(table))
-        except Exception:
-            return empty
-        return df.where(F.col("batch") <= upto).drop("batch")
+        self.landing = Landing(spark, f"{self.root}/landing")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         latest = self.counts.latest_version()
         if latest is not None and latest >= batch_id:
             return
         tables = split_envelope(batch)
-        for table, df in (("shop_orders", tables.orders), ("buyers", tables.buyers)):
-            df.write.mode("overwrite").parquet(f"{self._landing(table)}/batch={batch_id}")
-
-        def sources(orders: DataFrame, buyers: DataFrame) -> SourceTables:
-            empty = tables.items
-            return SourceTables(orders, buyers, empty, tables.payments, tables.reviews)
-
-        landed = sources(self._landed("shop_orders", batch_id), self._landed("buyers", batch_id))
-        before = sources(self._landed("shop_orders", latest), self._landed("buyers", latest)) if latest is not None else None
+        self.landing.land(batch_id, tables)
+        landed_rows = self.landing.envelope()
+        landed = self.landing.sources(batch_id, landed_rows)
+        before = self.landing.sources(latest, landed_rows) if latest is not None else None
         previous = self.counts.read(latest) if latest is not None else None
         self.counts.commit(add_region_matches(previous, tables, landed, before), batch_id)
 

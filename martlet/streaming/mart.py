@@ -38,10 +38,11 @@ class StreamingMart:
         root: str,
         config: MartConfig = MartConfig(),
         reports: dict[str, ReportFn] | None = None,
+        keep_order_facts: bool = False,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.engine = IncrementalMart(spark, f"{self.root}/mart", config)
+        self.engine = IncrementalMart(spark, f"{self.root}/mart", config, keep_order_facts)
         self.reports = reports or {}
         self.report_tables = {name: VersionedTable(spark, f"{self.root}/reports/{name}") for name in self.reports}
 

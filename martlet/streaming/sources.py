@@ -1,9 +1,8 @@
 """The source tables as file streams, and one stream carrying all five.
 
-All five tables share column names with one meaning and type each, so a row
-of any table fits one wide envelope schema plus the name of its table. A
-single streaming query over the union of the five envelopes gives every
-micro-batch all the rows that arrived, whatever table they belong to.
+A single streaming query over the union of the five tables, each in the
+envelope shape of :mod:`martlet.sources.envelope`, gives every micro-batch
+all the rows that arrived, whatever table they belong to.
 """
 
 from __future__ import annotations
@@ -11,26 +10,11 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martlet.schemas import SOURCE_SCHEMAS
-from martlet.sources.tables import SourceTables
-
-TABLE_COLUMN = "_table"
-
-
-def _envelope_fields() -> list[T.StructField]:
-    fields: dict[str, T.DataType] = {}
-    for schema in SOURCE_SCHEMAS.values():
-        for f in schema.fields:
-            if fields.setdefault(f.name, f.dataType) != f.dataType:
-                raise TypeError(f"column {f.name} has two types")
-    return [T.StructField(name, dtype, True) for name, dtype in fields.items()]
-
-
-ENVELOPE = T.StructType([T.StructField(TABLE_COLUMN, T.StringType(), False), *_envelope_fields()])
+from martlet.sources.envelope import ENVELOPE, TABLE_COLUMN, split_envelope, to_envelope
 
+__all__ = ["ENVELOPE", "TABLE_COLUMN", "envelope_stream", "split_envelope", "table_stream", "to_envelope"]
 
 def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Read the Parquet files under ``path`` as a stream, in arrival order,
@@ -42,26 +26,7 @@ def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigg
     )
 
 
-def to_envelope(df: DataFrame, table: str) -> DataFrame:
-    """Rows of ``table`` in the envelope schema."""
-    present = set(df.columns)
-    return df.select(
-        F.lit(table).alias(TABLE_COLUMN),
-        *[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields[1:]],
-    )
-
-
 def envelope_stream(spark: SparkSession, inputs: dict[str, str], max_files_per_trigger: int = 1) -> DataFrame:
     """One stream of the tables named in ``inputs`` (table -> folder)."""
     streams = [to_envelope(table_stream(spark, path, t, max_files_per_trigger), t) for t, path in inputs.items()]
     return reduce(DataFrame.unionByName, streams)
-
-
-def split_envelope(batch: DataFrame) -> SourceTables:
-    """The rows of one micro-batch, per table; absent tables are empty."""
-    return SourceTables.from_dict(
-        {
-            t: batch.where(F.col(TABLE_COLUMN) == t).select(*[F.col(f.name) for f in schema.fields])
-            for t, schema in SOURCE_SCHEMAS.items()
-        }
-    )
