@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from martlet.config import Labels, MartConfig
 from martlet.functions.columns import is_label
-from martlet.operators.orders import attach_order_facts, item_totals
+from martlet.operators.orders import attach_order_facts
 from martlet.sources.tables import SourceTables
 
 
@@ -39,7 +39,8 @@ def _pipeline(numeric: list[str], categorical: list[str]) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, scaler, model])
 
 
-def _probability(scored: DataFrame) -> F.Column:
+def _probability() -> F.Column:
+    """Probability of the positive class from a fitted model's output."""
     return vector_to_array("probability")[1]
 
 
@@ -75,7 +76,7 @@ def repeat_buyer_model(mart: DataFrame) -> DataFrame:
     data = repeat_buyer_features(mart).cache()
     model = _pipeline(REPEAT_NUMERIC, REPEAT_CATEGORICAL).fit(data)
     scored = model.transform(data.where(F.col("label") == 0.0))
-    return scored.select("user_id", "region", _probability(scored).alias("repeat_probability"))
+    return scored.select("user_id", "region", _probability().alias("repeat_probability"))
 
 
 # Cancellations.
@@ -130,7 +131,7 @@ def cancel_propensity_model(sources: SourceTables, config: MartConfig = MartConf
     model = _pipeline(CANCEL_NUMERIC, CANCEL_CATEGORICAL).fit(closed)
     open_orders = data.where(F.col("order_status").isNotNull() & ~F.col("order_status").isin(*labels.closed))
     scored = model.transform(open_orders)
-    return scored.select("order_id", "order_status", _probability(scored).alias("cancel_probability"))
+    return scored.select("order_id", "order_status", _probability().alias("cancel_probability"))
 
 
 def held_out_auc(data: DataFrame, numeric: list[str], categorical: list[str], seed: int = 11) -> float:

@@ -32,8 +32,6 @@ def test_frequency_segments_keep_nulls(mart_nulls):
 
 
 def test_band_edges(spark):
-    from pyspark.sql import functions as F
-
     from martlet.functions.columns import band_label
 
     df = spark.createDataFrame([(n,) for n in (None, 0, 1, 2, 5, 6, 10, 11, 40)], "n long")

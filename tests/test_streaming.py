@@ -4,11 +4,8 @@ without counting anything twice."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from martlet.config import MartConfig
 from martlet.operators import customers
-from martlet.schemas import SOURCE_SCHEMAS
 from martlet.sources.store import shared_root
 from martlet.streaming.counts import RegionOrderCounts, start_daily_status_counts, start_user_cancellations
 from martlet.streaming.mart import StreamingMart, run_available
