@@ -15,6 +15,7 @@ from martlet.operators import analysis, audits, clustering, customers, orders, p
 from martlet.plans import adhoc, snapshot
 from martlet.schemas import MART
 from martlet.sources.csv import read_csv_text, read_csv_typed, write_csv
+from martlet.sources.envelope import tables_to_envelope
 from martlet.sources.store import dataset_root, read_stored, write_table
 from martlet.sources.tables import read_sources
 
@@ -292,3 +293,24 @@ def repeat_buyer_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cancel_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return propensity.cancel_propensity_model(read_sources(spark, source_dir))
+
+
+# Scans and CSV files.
+def source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five source tables scanned with their declared types, as one
+    frame of rows tagged by table name."""
+    return tables_to_envelope(read_sources(spark, source_dir))
+
+
+def report_csv_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the regional statistics report as UTF-8 CSV and return the
+    file's text."""
+    report = _report(spark, source_dir, "region_stats")
+    return read_csv_text(spark, workspace(spark, source_dir).report("region_stats"), report.columns)
+
+
+def report_csv_read(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the exported first-order cohort report back into typed columns,
+    parsing its interval text."""
+    report = _report(spark, source_dir, "first_order_cohorts")
+    return read_csv_typed(spark, workspace(spark, source_dir).report("first_order_cohorts"), report.schema)

@@ -55,3 +55,30 @@ def split_envelope(envelope: DataFrame) -> SourceTables:
             for t, schema in SOURCE_SCHEMAS.items()
         }
     )
+
+
+def _duck_type(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.DecimalType):
+        return f"DECIMAL({dtype.precision},{dtype.scale})"
+    return {
+        T.StringType: "VARCHAR",
+        T.IntegerType: "INTEGER",
+        T.LongType: "BIGINT",
+        T.TimestampNTZType: "TIMESTAMP",
+        T.DateType: "DATE",
+    }[type(dtype)]
+
+
+def _source_tables_sql() -> str:
+    parts = []
+    for table, schema in SOURCE_SCHEMAS.items():
+        present = set(schema.fieldNames())
+        cols = [f"'{table}' AS {TABLE_COLUMN}"] + [
+            f.name if f.name in present else f"CAST(NULL AS {_duck_type(f.dataType)}) AS {f.name}" for f in DATA_FIELDS
+        ]
+        parts.append(f"SELECT {', '.join(cols)} FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+# Reference SQL: every row of the five tables in the envelope shape.
+SOURCE_TABLES_SQL = _source_tables_sql()
