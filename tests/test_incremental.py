@@ -75,3 +75,33 @@ def test_snapshot_diff_marks_added_and_changed(spark):
     assert diff[("u1", "A")] == "changed"
     assert diff[("u3", "C")] == "added"
     assert ("u2", "B") not in diff
+
+
+def test_batch_cut_short_is_applied_again_without_double_counting(spark, monkeypatch):
+    from martlet.config import MartConfig
+
+    config = MartConfig(top_regions=2)
+    root = f"{shared_root(spark)}/tests/incremental_failure"
+    engine = IncrementalMart(spark, root, config)
+    for batch_id, b in enumerate(BATCHES[:2]):
+        engine.apply(batch_id, _batch(spark, b))
+
+    # The third batch fails after its region counts and pair state were
+    # committed, before the stored table and the ledger entry.
+    def fail(*args, **kwargs):
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(engine, "_refresh_stored", fail)
+    try:
+        engine.apply(2, _batch(spark, BATCHES[2]))
+    except RuntimeError:
+        pass
+    assert engine.applied_batches() == [0, 1]
+
+    restarted = IncrementalMart(spark, root, config)
+    assert restarted.apply(2, _batch(spark, BATCHES[2]))
+    restarted.apply(3, _batch(spark, BATCHES[3]))
+    whole = _union([_batch(spark, b) for b in BATCHES])
+    assert _rows(restarted.mart()) == _rows(customers.customer_mart(whole, config))
+    counts = {r["region"]: r["cnt"] for r in restarted.region_counts().collect()}
+    assert counts == {r["region"]: r["cnt"] for r in customers.region_order_counts(whole.orders, whole.buyers).collect()}

@@ -116,3 +116,21 @@ def test_segment_analyses(mart):
     ]
     preview = analysis.mart_preview(mart, 2).collect()
     assert [(r["user_id"], r["region"]) for r in preview] == [("u1", "A"), ("u1", "B")]
+
+
+def test_approximate_counts_within_two_percent(spark, data_dir):
+    from martlet.sources.tables import read_sources
+
+    mart = customers.customer_mart(read_sources(spark, f"{data_dir}/sf0.1")).cache()
+    exact = rows_by(reports.region_stats(mart), "region")
+    approx = rows_by(reports.approx_region_stats(mart), "region")
+    for region, row in exact.items():
+        assert abs(approx[region]["total_users"] - row["total_users"]) <= 0.02 * row["total_users"]
+        assert approx[region]["total_orders"] == row["total_orders"]
+        assert approx[region]["avg_costs_per_order"] == pytest.approx(row["avg_costs_per_order"], rel=1e-9)
+    exact = rows_by(reports.first_order_cohorts(mart), "month")
+    approx = rows_by(reports.approx_first_order_cohorts(mart), "month")
+    for month, row in exact.items():
+        assert abs(approx[month]["total_users"] - row["total_users"]) <= 0.02 * row["total_users"]
+        assert approx[month]["avg_lifetime"] == row["avg_lifetime"]
+        assert approx[month]["avg_rating"] == pytest.approx(row["avg_rating"], rel=1e-9)
