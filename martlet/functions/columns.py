@@ -106,3 +106,31 @@ def year_range(ts: ColumnOrName, year: int) -> Column:
     end = F.lit(f"{year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
     c = _col(ts)
     return (c >= start) & (c < end)
+
+
+def global_row_number(df, *order: Column, name: str = "rank"):
+    """Number the rows of ``df`` 1, 2, ... in the given order, without
+    passing them through one task.
+
+    The rows are range-sorted across partitions; each partition's row count
+    (one row per partition) gives its starting offset, and each row adds its
+    position inside its partition.
+    """
+    sorted_rows = df.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    # Ids are (partition index << 33) + position, so the position within a
+    # partition is the id minus the partition's smallest id.
+    sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    from pyspark.sql import Window
+
+    offsets = sizes.select(
+        "_part",
+        "_first",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+    )
+    numbered = sorted_rows.join(F.broadcast(offsets), "_part")
+    rank = F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_id") - F.col("_first")) + 1
+    return numbered.select(*df.columns, rank.cast("int").alias(name))

@@ -48,8 +48,8 @@ def source_validation(sources: SourceTables, quarantine: str | None = None) -> D
 
     When ``quarantine`` is given, rows with a null key are written to
     ``<quarantine>/<table>`` with the failed check, replacing earlier output.
-    Each count is one aggregation; the single-row results are stacked and
-    summed per table.
+    Per table, one grouping of identical rows and one anti join; the
+    single-row results are stacked and summed per table.
     """
     parts = []
     for table, df in sources.as_dict().items():
@@ -61,12 +61,18 @@ def source_validation(sources: SourceTables, quarantine: str | None = None) -> D
                 .write.mode("overwrite")
                 .parquet(f"{quarantine.rstrip('/')}/{table}")
             )
+        # One grouping of identical rows gives all three row counts; rows of
+        # one group are exact copies, and grouping treats nulls as equal.
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(
-            _metric_row(df, table, rows_read=F.count(F.lit(1)), null_key_rows=F.count_if(null_key))
+            _metric_row(
+                copies,
+                table,
+                rows_read=F.coalesce(F.sum("copies"), F.lit(0)),
+                null_key_rows=F.coalesce(F.sum(F.when(null_key, F.col("copies"))), F.lit(0)),
+                repeated_rows=F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)),
+            )
         )
-        # Rows of one group are exact copies; grouping treats nulls as equal.
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-        parts.append(_metric_row(copies, table, repeated_rows=F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))))
         orphans = _orphan_count(sources, table, df)
         parts.append(_metric_row(orphans, table, orphan_rows=F.coalesce(F.sum("n"), F.lit(0))))
     stacked = reduce(DataFrame.unionByName, parts)

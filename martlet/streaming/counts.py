@@ -10,11 +10,12 @@ There is no watermark anywhere: late rows update their key like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlet.config import Labels
+from martlet.functions.columns import global_row_number
 from martlet.operators.customers import orders_with_buyers
 from martlet.plans.incremental import Landing, add_region_matches
 from martlet.sources.versioned import VersionedTable
@@ -114,13 +115,11 @@ class RegionOrderCounts:
 
     def ranked(self) -> DataFrame:
         """Current counts with their rank: count descending, then region in
-        code-point order with null last. The ranked frame has one row per
-        region text, so a single ordered window over it is small."""
+        code-point order with null last."""
         counts = self.counts.read()
         if counts is None:
             counts = self.spark.createDataFrame([], "region string, cnt long")
-        order = Window.orderBy(F.desc("cnt"), F.asc_nulls_last("region"))
-        return counts.select("region", "cnt", F.row_number().over(order).alias("rank"))
+        return global_row_number(counts.select("region", "cnt"), F.desc("cnt"), F.asc_nulls_last("region"))
 
 
 # Reference SQL over the source tables for the final state of each count.

@@ -81,3 +81,18 @@ def test_csv_quotes_commas_quotes_and_newlines(spark):
     write_csv(df, path)
     back = sorted(tuple(r) for r in read_csv_text(spark, path, ["user_id", "region"]).collect())
     assert back == sorted(rows)
+
+
+def test_global_row_number_matches_a_sort(spark):
+    from martlet.functions.columns import global_row_number
+
+    # Made-up counts with ties and a null name, spread over several partitions.
+    rows = [(f"r{i % 37}" if i % 11 else None, (i * 7919) % 13) for i in range(500)]
+    df = spark.createDataFrame(rows, "region string, cnt long").repartition(7)
+    got = [(r["region"], r["cnt"], r["rank"]) for r in global_row_number(df, F.desc("cnt"), F.asc_nulls_last("region")).collect()]
+    ranks = sorted(r for _, _, r in got)
+    assert ranks == list(range(1, 501))
+    by_rank = [(region, cnt) for region, cnt, _ in sorted(got, key=lambda t: t[2])]
+    expected = sorted(rows, key=lambda t: (-t[1], t[0] is None, t[0] or ""))
+    assert [c for _, c in by_rank] == [c for _, c in expected]
+    assert [r for r, _ in by_rank] == [r for r, _ in expected]
