@@ -93,3 +93,24 @@ def test_streaming_counts(spark):
     run_available(counts.start(folders["shop_orders"], folders["buyers"]))
     ranked = {r["region"]: (r["cnt"], r["rank"]) for r in counts.ranked().collect()}
     assert ranked == {"A": (2, 1), "B": (1, 2), None: (1, 3)}
+
+
+def test_count_streams_resume_after_a_stop(spark):
+    root = f"{shared_root(spark)}/tests/stream_resume"
+    chunks = _chunks(spark)
+    folders = _write_chunks(spark, f"{root}/input", chunks[:1])
+    query, sink = start_daily_status_counts(spark, folders["shop_orders"], f"{root}/daily")
+    run_available(query)
+    _write_chunks(spark, f"{root}/input", chunks[1:])
+    query, sink = start_daily_status_counts(spark, folders["shop_orders"], f"{root}/daily")
+    run_available(query)
+    # Running again with nothing new changes nothing.
+    query, sink = start_daily_status_counts(spark, folders["shop_orders"], f"{root}/daily")
+    run_available(query)
+    got = {(r["purchase_date"], r["order_status"]): r["orders"] for r in sink.read().collect()}
+    assert got == {
+        (dt.date(2023, 3, 1), D): 1,
+        (dt.date(2023, 3, 2), C): 1,
+        (dt.date(2023, 1, 15), C): 1,
+        (dt.date(2023, 3, 5), D): 1,
+    }
