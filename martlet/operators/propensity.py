@@ -74,6 +74,8 @@ REPEAT_CATEGORICAL = ["region", "first_month"]
 def repeat_buyer_model(mart: DataFrame) -> DataFrame:
     """Every single-order feature row with its repeat probability."""
     data = repeat_buyer_features(mart).cache()
+    if data.limit(1).count() == 0:
+        return mart.sparkSession.createDataFrame([], "user_id string, region string, repeat_probability double")
     model = _pipeline(REPEAT_NUMERIC, REPEAT_CATEGORICAL).fit(data)
     scored = model.transform(data.where(F.col("label") == 0.0))
     return scored.select("user_id", "region", _probability().alias("repeat_probability"))
@@ -128,6 +130,11 @@ def cancel_propensity_model(sources: SourceTables, config: MartConfig = MartConf
     closed = data.where(F.col("order_status").isin(*labels.closed)).withColumn(
         "label", is_label("order_status", labels.cancelled).cast("double")
     )
+    if closed.limit(1).count() == 0:
+        # Without closed orders there is nothing to learn from.
+        return sources.orders.sparkSession.createDataFrame(
+            [], "order_id string, order_status string, cancel_probability double"
+        )
     model = _pipeline(CANCEL_NUMERIC, CANCEL_CATEGORICAL).fit(closed)
     open_orders = data.where(F.col("order_status").isNotNull() & ~F.col("order_status").isin(*labels.closed))
     scored = model.transform(open_orders)
