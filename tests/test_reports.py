@@ -134,3 +134,20 @@ def test_approximate_counts_within_two_percent(spark, data_dir):
         assert abs(approx[month]["total_users"] - row["total_users"]) <= 0.02 * row["total_users"]
         assert approx[month]["avg_lifetime"] == row["avg_lifetime"]
         assert approx[month]["avg_rating"] == pytest.approx(row["avg_rating"], rel=1e-9)
+
+
+def test_top_customers_tie_at_the_cut_is_broken_by_user_then_region(spark):
+    from decimal import Decimal
+
+    from martlet.schemas import MART
+
+    def row(user, region, cost):
+        return (user, region, None, None, None, 3, 0.0, 0, 0, 0.0, Decimal("0.00"), Decimal(cost), 0, 0, 0, 0, 0)
+
+    # Made-up feature rows: 14 clear leaders, then three tied on cost.
+    rows = [row(f"a{i:02d}", "R", "100.00") for i in range(14)]
+    rows += [row("z", "R", "50.00"), row("y", "S", "50.00"), row("y", "R", "50.00")]
+    mart = spark.createDataFrame(rows, MART)
+    top = [(r["user_id"], r["region"]) for r in reports.top_customers(mart).collect()]
+    assert len(top) == 15
+    assert top[-1] == ("y", "R")
