@@ -39,7 +39,10 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in found or not args.source_dir:
         parser.error(f"name a job and a source folder; jobs: {', '.join(sorted(found))}")
-    spark = SparkSession.builder.appName(f"martlet-{args.job}").getOrCreate()
+    # A batch run needs no web page; the Spark UI stays off.
+    spark = (
+        SparkSession.builder.appName(f"martlet-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
+    )
     result = found[args.job](spark, args.source_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
