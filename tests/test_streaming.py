@@ -114,3 +114,23 @@ def test_count_streams_resume_after_a_stop(spark):
         (dt.date(2023, 1, 15), C): 1,
         (dt.date(2023, 3, 5), D): 1,
     }
+
+
+def test_streaming_order_facts_follow_late_rows(spark):
+    from martlet.operators import orders as order_ops
+    from martlet.streaming.order_facts import start_order_facts
+
+    root = f"{shared_root(spark)}/tests/stream_order_facts"
+    chunks = _chunks(spark)
+    # A late payment with a lower number and a late review for o1 arrive last.
+    late = make_sources(spark, [], [], [], [("o1", 0, "денежный перевод", 4)], [("r9", "o1", 30)])
+    folders = _write_chunks(spark, f"{root}/input", [*chunks, late])
+    query, sink = start_order_facts(spark, folders, f"{root}/job")
+    run_available(query)
+    whole = _whole(spark, [*chunks, late])
+    expected = order_ops.order_facts(whole)
+    assert _rows(sink.read().select(*expected.columns)) == _rows(expected)
+    o1 = [r for r in sink.read().collect() if r["order_id"] == "o1"][0]
+    assert o1["first_payment_type"] == "денежный перевод"
+    assert o1["used_installments_in_order"] == 1
+    assert o1["avg_review_score"] == 4.0
