@@ -82,3 +82,29 @@ def test_order_cost_quantiles_rank_bounds(spark, data_dir):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             target = math.ceil(q * n)
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_order_cost_quantiles_on_built_rows(spark):
+    import math
+
+    # Made-up orders: region R has ten delivered orders with costs 10..100,
+    # one with a null delivery charge and one repeated item row; region S
+    # has one order; a null region and a cancelled order are left out.
+    orders = [(f"o{i}", f"b{i}", "Доставлено", ts("2023-01-01 00:00:00")) for i in range(13)]
+    orders.append(("c1", "bc", "Отменено", ts("2023-01-01 00:00:00")))
+    buyers = [(f"b{i}", f"u{i}", "R") for i in range(10)] + [("b10", "u10", "S"), ("b11", "u11", None), ("bc", "uc", "R")]
+    items = [(f"o{i}", 1, Decimal(f"{(i + 1) * 10}.00"), Decimal("0.00")) for i in range(10)]
+    items += [("o3", 1, Decimal("40.00"), Decimal("0.00")), ("o4", 2, Decimal("1.00"), None)]
+    items += [("o10", 1, Decimal("7.00"), Decimal("1.00")), ("o11", 1, Decimal("9.00"), Decimal("1.00"))]
+    items += [("c1", 1, Decimal("500.00"), Decimal("1.00"))]
+    src = make_sources(spark, orders, buyers, items, [], [])
+    got = rows_by(analysis.order_cost_quantiles(src), "region")
+    assert set(got) == {"R", "S"}
+    costs = sorted([Decimal(f"{(i + 1) * 10}.00") for i in range(10) if i not in (3, 4)]
+                   + [Decimal("80.00"), Decimal("51.00")])
+    assert got["R"]["orders"] == 10
+    for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+        target = math.ceil(q * len(costs))
+        ranks = [i + 1 for i, c in enumerate(costs) if c == got["R"][col]]
+        assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * len(costs)
+    assert (got["S"]["orders"], got["S"]["p50"]) == (1, Decimal("8.00"))

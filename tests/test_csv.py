@@ -96,3 +96,18 @@ def test_global_row_number_matches_a_sort(spark):
     expected = sorted(rows, key=lambda t: (-t[1], t[0] is None, t[0] or ""))
     assert [c for _, c in by_rank] == [c for _, c in expected]
     assert [r for r, _ in by_rank] == [r for r, _ in expected]
+
+
+def test_report_csv_roundtrip(spark, odd_mart):
+    from martlet.operators import reports
+    from martlet.plans.adhoc import export_report
+
+    for name, report in (
+        ("cohorts", reports.first_order_cohorts(odd_mart)),
+        ("regions", reports.region_stats(odd_mart)),
+        ("segments", reports.frequency_segments(odd_mart)),
+    ):
+        path = _scratch(spark, f"report_{name}")
+        export_report(report, path)
+        back = read_csv_typed(spark, path, report.schema)
+        assert back.exceptAll(report).count() == 0 and report.exceptAll(back).count() == 0
