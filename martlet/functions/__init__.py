@@ -4,6 +4,7 @@ exact decimal means, interval arithmetic and interval text."""
 from martlet.functions.columns import (
     band_label,
     exact_half_away_div,
+    global_row_number,
     interval_from_micros,
     interval_micros,
     is_closed,
@@ -19,6 +20,7 @@ __all__ = [
     "band_label",
     "exact_half_away_div",
     "format_interval",
+    "global_row_number",
     "interval_from_micros",
     "interval_micros",
     "is_closed",

@@ -287,6 +287,12 @@ def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustering.kmeans_segments(_stored_mart(spark, source_dir))
 
 
+def customer_segment_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size and mean behaviour of each k-means segment of the feature table."""
+    mart = _stored_mart(spark, source_dir)
+    return clustering.segment_profiles(mart, clustering.kmeans_segments(mart))
+
+
 def repeat_buyer_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return propensity.repeat_buyer_model(_stored_mart(spark, source_dir))
 

@@ -67,3 +67,16 @@ def test_cancel_model_scores_open_orders(sample):
     )
     auc = propensity.held_out_auc(data, propensity.CANCEL_NUMERIC, propensity.CANCEL_CATEGORICAL)
     assert auc > 0.6 and not math.isnan(auc)
+
+
+def test_segment_profiles_match_a_direct_count(sample):
+    _, mart = sample
+    clusters = clustering.kmeans_segments(mart)
+    profiles = {r["cluster"]: r for r in clustering.segment_profiles(mart, clusters).collect()}
+    joined = mart.join(clusters, ["user_id", "region"]).collect()
+    assert sum(p["rows"] for p in profiles.values()) == len(joined)
+    for cluster, profile in profiles.items():
+        members = [r for r in joined if r["cluster"] == cluster]
+        assert profile["rows"] == len(members)
+        assert profile["avg_orders"] == pytest.approx(sum(r["total_orders"] for r in members) / len(members))
+        assert profile["transfer_share"] == pytest.approx(sum(r["used_money_transfer"] for r in members) / len(members))
