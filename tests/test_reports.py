@@ -151,3 +151,21 @@ def test_top_customers_tie_at_the_cut_is_broken_by_user_then_region(spark):
     top = [(r["user_id"], r["region"]) for r in reports.top_customers(mart).collect()]
     assert len(top) == 15
     assert top[-1] == ("y", "R")
+
+
+def test_cohort_mean_lifetime_does_not_overflow(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from martlet.schemas import MART
+
+    # Made-up feature rows whose lifetimes sum past the 64-bit microsecond range.
+    life = dt.timedelta(days=100_000, microseconds=1)
+    first = dt.datetime(2023, 5, 1)
+    rows = [
+        (f"u{i}", "R", first, first + life, life, 1, 0.0, 0, 0, 0.0, Decimal("0.00"), Decimal("0.00"), 0, 0, 0, 0, 0)
+        for i in range(2000)
+    ]
+    mart = spark.createDataFrame(rows, MART)
+    got = reports.first_order_cohorts(mart).collect()
+    assert [(r["month"], r["total_users"], r["avg_lifetime"]) for r in got] == [(5, 2000, life)]
