@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlet.config import MartConfig
-from martlet.functions.columns import is_closed, is_label, repaired_score
+from martlet.operators.orders import child_fact_aggregates, fact_columns
 from martlet.streaming.counts import KeyedCountSink
 from martlet.streaming.sources import TABLE_COLUMN, envelope_stream
 
@@ -24,48 +24,26 @@ ORDER_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
 
 
 def order_fact_partials(rows: DataFrame, config: MartConfig = MartConfig()) -> DataFrame:
-    """Per-order partial aggregates over envelope rows of the four tables."""
-    labels = config.labels
+    """Per-order aggregates over envelope rows of the four tables: the
+    order's status and the child-table aggregates shared with the batch
+    order facts."""
     table = F.col(TABLE_COLUMN)
-    is_payment = table == F.lit("order_payments")
-    is_item = table == F.lit("order_items")
-    is_review = table == F.lit("order_reviews")
-    first_key = F.struct(
-        F.col("payment_sequential").isNull().alias("seq_missing"),
-        F.col("payment_sequential").alias("seq"),
-        F.col("payment_type").isNull().alias("type_missing"),
-        F.col("payment_type").alias("payment_type"),
-    )
-    score = repaired_score("review_score", config.max_score, config.score_divisor)
     return rows.where(table.isin(*ORDER_TABLES)).groupBy("order_id").agg(
         F.max(F.when(table == F.lit("shop_orders"), F.col("order_status"))).alias("order_status"),
-        F.count_if(is_payment).alias("payment_rows"),
-        F.min(F.when(is_payment, first_key)).getField("payment_type").alias("first_payment_type"),
-        F.max(F.when(is_payment, F.when(is_label("payment_type", labels.promo), 1).otherwise(0))).alias("promo"),
-        F.max(F.when(is_payment, F.col("payment_installments"))).alias("max_installments"),
-        F.sum(F.when(is_item, F.col("price"))).alias("price_sum"),
-        F.sum(F.when(is_item, F.col("delivery_cost"))).alias("delivery_sum"),
-        F.sum(F.when(is_review, score)).alias("score_sum"),
-        F.count(F.when(is_review, score)).alias("score_count"),
+        *child_fact_aggregates(config),
     )
 
 
 def finish_order_facts(partials: DataFrame, config: MartConfig = MartConfig()) -> DataFrame:
-    """The order facts of paid orders from their partial aggregates."""
-    labels = config.labels
-    return partials.where(F.col("payment_rows") > 0).select(
+    """The order facts of paid orders from their aggregates."""
+    facts = partials.where(F.col("payment_rows") > 0).select("order_id", *fact_columns(config))
+    return facts.select(
         "order_id",
         "first_payment_type",
-        F.col("promo").cast("int").alias("used_promo_in_order"),
-        F.when(F.col("max_installments") > 1, 1).otherwise(0).alias("used_installments_in_order"),
-        F.when(
-            is_label("order_status", labels.delivered),
-            (F.col("price_sum") + F.col("delivery_sum")).cast("decimal(18,2)"),
-        ).alias("total_price"),
-        F.when(
-            is_closed("order_status", labels),
-            F.try_divide(F.col("score_sum").cast("double"), F.col("score_count").cast("double")),
-        ).alias("avg_review_score"),
+        "used_promo_in_order",
+        "used_installments_in_order",
+        "total_price",
+        "avg_review_score",
     )
 
 

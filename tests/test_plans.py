@@ -35,8 +35,9 @@ def test_feature_table_without_broadcasts_shuffles_orders_twice(spark, sources):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
-    # Joins on order_id reuse the partitioning of the per-order aggregates.
-    assert plan.count("Exchange hashpartitioning(order_id") == 4
+    # The child tables are aggregated together: one shuffle of their partial
+    # aggregates and one of the orders, both by order_id.
+    assert plan.count("Exchange hashpartitioning(order_id") == 2
     assert plan.count("Exchange hashpartitioning(user_id") == 1
 
 
