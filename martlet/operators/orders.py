@@ -1,9 +1,12 @@
 """Order-level facts: delivered cost, repaired review scores, and the one
 wide row per order that the feature table is rolled up from.
 
-Items and reviews are aggregated by ``order_id`` before any join, so no join
-multiplies rows, and every join below is on ``order_id`` over inputs that the
-aggregations have already hash-partitioned by that key.
+Payments, items and reviews are stacked into one narrow frame and
+aggregated together by ``order_id`` before any join, so no join multiplies
+rows, the three tables need a single shuffle of map-side partial aggregates,
+and the orders meet all of their facts in one join on ``order_id``. The
+single-table operators (order cost, review totals) aggregate their own table
+the same way before a semi join to the orders they cover.
 """
 
 from __future__ import annotations
