@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from martlet.config import Labels, MartConfig
 from martlet.functions.columns import is_label
-from martlet.operators.orders import attach_order_facts
+from martlet.operators.orders import child_facts, fact_columns
 from martlet.sources.tables import SourceTables
 
 
@@ -89,12 +89,16 @@ def order_history_features(sources: SourceTables, config: MartConfig = MartConfi
     orders = sources.orders.select("order_id", "buyer_id", "order_status", "order_purchase_ts").join(
         sources.buyers.select("buyer_id", "user_id", "region"), "buyer_id", "inner"
     )
-    items = sources.items.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("item_rows"),
-        F.sum("price").cast("double").alias("items_price"),
-        F.sum("delivery_cost").cast("double").alias("items_delivery"),
+    # The child aggregates already carry item counts and sums; one pass over
+    # payments, items and reviews gives both the facts and the item features.
+    facts = child_facts(sources, config)
+    enriched = orders.join(facts, "order_id", "left").select(
+        *orders.columns,
+        *fact_columns(config),
+        "item_rows",
+        F.col("price_sum").cast("double").alias("items_price"),
+        F.col("delivery_sum").cast("double").alias("items_delivery"),
     )
-    enriched = attach_order_facts(orders, sources, config).join(items, "order_id", "left")
     cancelled = is_label("order_status", labels.cancelled).cast("long")
     person = enriched.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("user_orders"), F.sum(F.coalesce(cancelled, F.lit(0))).alias("user_cancels")
