@@ -23,15 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.quality import covered_words, words_of
-from martlet.llm.tables import cut_lineage, read_table
+from martlet.llm.tables import cut_lineage, if_small, read_table
 
 WINDOW = 8
 #: Fewest literal words in a window that counts.
 MIN_LITERALS = 4
 #: Words of an item that a document must repeat, or the whole item if shorter.
 MIN_OVERLAP = 13
-#: A side of at most this many narrow rows is broadcast instead of shuffling the other.
-BROADCAST_ROWS = 1_000_000
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 UNITS = (
@@ -76,10 +74,6 @@ def _hashed(texts: DataFrame) -> DataFrame:
     return _with_template(texts).withColumn("hashes", F.transform("template", lambda w: F.xxhash64(w)))
 
 
-def _if_small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """``(key, item_id, item_at)`` for each telling window of the benchmark."""
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
@@ -96,7 +90,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts, items = docs.select("doc_id", "text"), benchmark.select("item_id", "text")
     keys = cut_lineage(benchmark_windows(items))
     windows = _hashed(texts).select("doc_id", F.posexplode(_windows(F.col("hashes"))).alias("doc_at", "key"))
-    hits = windows.join(_if_small(keys), "key")
+    hits = windows.join(if_small(keys), "key")
     # Windows at one distance belong to one copy of the item.
     aligned = cut_lineage(
         hits.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
@@ -104,7 +98,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .withColumn("n_words", covered_words(F.col("starts"), WINDOW))
     )
 
-    found = _with_template(texts.join(_if_small(aligned.select("doc_id").distinct()), "doc_id"))
+    found = _with_template(texts.join(if_small(aligned.select("doc_id").distinct()), "doc_id"))
     asked = _with_template(items).select("item_id", F.col("words").alias("asked"), F.col("template").alias("item_template"))
     both = aligned.join(found, "doc_id").join(asked, "item_id")
     first, last = F.element_at("starts", 1), F.element_at("starts", -1) + WINDOW

@@ -36,13 +36,11 @@ from martlet.llm.components import connected_components
 from martlet.llm.overlap_keys import overlap_keys
 from martlet.llm.shingles import mix, shingle_sets
 from martlet.llm.signature_tree import SignatureTree, link_within, new_links, tree_bits
-from martlet.llm.tables import cut_lineage, read_table
+from martlet.llm.tables import cut_lineage, if_small, read_table
 
 #: Most shingles (with an allowance of 500 a set) that one task compares at once.
 TASK_SHINGLES = 2_000_000
 SET_ALLOWANCE = 500
-#: A side of at most this many narrow rows is broadcast instead of shuffling texts.
-BROADCAST_ROWS = 500_000
 
 _LINKS = "a long, b long"
 
@@ -109,9 +107,7 @@ def _with_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The rows of ``wanted`` (doc_id, set_id and more) with their shingle sets,
     as little-endian 64-bit hashes in a binary column ``members``."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    # Texts are wide: they stay where they are if the other side is small.
-    side = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    joined = texts.join(side, "doc_id")
+    joined = texts.join(if_small(cut_lineage(wanted)), "doc_id")
     others = [c for c in joined.columns if c != "text"]
 
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

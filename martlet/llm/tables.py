@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.sources.store import shared_root
 
+#: Narrow rows that a join may send to every executor, at most.
+BROADCAST_ROWS = 500_000
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``source_dir``."""
@@ -17,3 +21,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     a lost executor costs a reread and not the whole chain before it."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def if_small(df: DataFrame) -> DataFrame:
+    """``df``, a frame of ids and numbers, to be broadcast if its rows are few
+    enough. The texts on the other side of the join are then not shuffled."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` isn't in ``dropped``."""
+    return docs.join(if_small(cut_lineage(dropped.select("doc_id").distinct())), "doc_id", "left_anti")
