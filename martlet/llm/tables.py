@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so that
-    a lost executor costs a reread and not the whole chain before it."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` computed once and kept as a table in the shared folder, so that a
+    lost executor costs a reread and not the whole chain before it.
+
+    Unlike a checkpoint, a table doesn't carry the plan's constraints along,
+    which would grow with every pass of a loop until the driver runs out of memory.
+    """
+    path = f"{shared_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def if_small(df: DataFrame) -> DataFrame:
