@@ -5,7 +5,7 @@ a tree of segments. Segments with a digit are variable and become wildcards.
 Level by level, a branch whose share of blocked pages can't be told from that of
 its siblings is merged with them into a wildcard, so a host ends up with few
 templates. A template is rejected when its share of blocked labels, smoothed
-towards the overall share, is high; one without enough evidence is allowed.
+towards one half, is high; one without enough evidence is allowed.
 
 A null URL, or one without ``://``, has an empty host and path. Pages are only
 counted by host and typed path before anything is joined, so a host that has a
@@ -36,7 +36,7 @@ DEFAULT_RULES = (
 DEPTH = 3
 #: Branches within this many standard errors of their siblings' share are merged.
 MERGE_ERRORS = 2.0
-#: Labels that the overall share counts for in a template's purity.
+#: Labels, half of them blocked, that are added to each template's own.
 SMOOTHING = 10.0
 #: Smoothed share of blocked labels from which a template is rejected.
 REJECT_FROM = 0.9
@@ -119,8 +119,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = DEFAULT_RU
     ruled, open_pages = parsed.where("fit IS NOT NULL"), parsed.where("fit IS NULL")
 
     labelled = parsed.select("host", "segments", (F.col("fit.verdict") == BLOCK).cast("int").alias("blocked"))
-    overall = labelled.agg(F.avg("blocked")).first()[0] or 0.0
-    purity = (F.col("blocked") + SMOOTHING * overall) / (F.col("labels") + SMOOTHING)
+    purity = (F.col("blocked") + SMOOTHING / 2) / (F.col("labels") + SMOOTHING)
     learned = path_templates(labelled).select(
         "host", "segments", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), purity.alias("purity")
     )
