@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martlet.config import Labels, MartConfig, ReportConfig
 from martlet.functions.columns import band_label, is_label
-from martlet.operators.customers import orders_with_buyers, over_feature_table, scoped_orders
+from martlet.operators.customers import orders_with_buyers, scoped_orders
 from martlet.operators.orders import order_cost
 from martlet.operators.payments import order_payment_profile
 from martlet.operators.reports import frequency_segments, with_segment
@@ -234,69 +234,3 @@ FROM shop_orders o
 JOIN buyers b USING (buyer_id)
 GROUP BY 1, 2, 3
 """
-
-FIRST_PAYMENT_TYPE_MIX_SQL = """
-WITH first_payment AS (
-  SELECT order_id, payment_type AS first_payment_type
-  FROM (
-    SELECT order_id, payment_type,
-           row_number() OVER (PARTITION BY order_id
-                              ORDER BY payment_sequential ASC NULLS LAST, payment_type ASC NULLS LAST) AS rn
-    FROM order_payments
-  ) ranked
-  WHERE rn = 1
-),
-counts AS (
-  SELECT b.region, f.first_payment_type, count(*) AS orders
-  FROM shop_orders o
-  JOIN buyers b USING (buyer_id)
-  JOIN first_payment f ON f.order_id = o.order_id
-  GROUP BY 1, 2
-)
-SELECT region, first_payment_type, CAST(orders AS BIGINT) AS orders,
-       CAST(orders AS DOUBLE) / sum(orders) OVER (PARTITION BY region) AS share
-FROM counts
-"""
-
-COHORT_RETENTION_SQL = """
-WITH top_regions AS (
-  SELECT b.region, count(*) AS cnt
-  FROM buyers b JOIN shop_orders o USING (buyer_id)
-  GROUP BY b.region
-  ORDER BY cnt DESC, b.region ASC NULLS LAST
-  LIMIT 3
-),
-counted AS (
-  SELECT b.user_id, b.region, CAST(date_trunc('month', o.order_purchase_ts) AS DATE) AS order_month
-  FROM shop_orders o
-  JOIN buyers b USING (buyer_id)
-  WHERE o.order_status IN ('Доставлено', 'Отменено')
-    AND o.order_id IN (SELECT order_id FROM order_payments)
-    AND b.region IN (SELECT region FROM top_regions)
-),
-pairs AS (
-  SELECT user_id, region, min(order_month) AS cohort_month FROM counted GROUP BY user_id, region
-),
-active AS (
-  SELECT DISTINCT c.user_id, c.region, p.cohort_month, c.order_month
-  FROM counted c JOIN pairs p USING (user_id, region)
-),
-sizes AS (
-  SELECT cohort_month, count(*) AS cohort_size FROM pairs GROUP BY cohort_month
-)
-SELECT a.cohort_month,
-       CAST(date_diff('month', a.cohort_month, a.order_month) AS INTEGER) AS month_offset,
-       CAST(count(*) AS BIGINT) AS active_pairs,
-       CAST(max(s.cohort_size) AS BIGINT) AS cohort_size
-FROM active a JOIN sizes s USING (cohort_month)
-GROUP BY 1, 2
-"""
-
-
-# Queries over the feature table as reference SQL over the source tables.
-SEGMENT_MEMBERSHIP_FROM_SOURCES_SQL = over_feature_table(SEGMENT_MEMBERSHIP_SQL)
-FREQUENCY_SEGMENTS_PER_PERSON_FROM_SOURCES_SQL = over_feature_table(FREQUENCY_SEGMENTS_PER_PERSON_SQL)
-MULTI_REGION_CUSTOMERS_FROM_SOURCES_SQL = over_feature_table(MULTI_REGION_CUSTOMERS_SQL)
-CANCEL_RATIO_ANOMALIES_FROM_SOURCES_SQL = over_feature_table(CANCEL_RATIO_ANOMALIES_SQL)
-MART_PREVIEW_FROM_SOURCES_SQL = over_feature_table(MART_PREVIEW_SQL)
-TOP_CUSTOMERS_PER_REGION_FROM_SOURCES_SQL = over_feature_table(TOP_CUSTOMERS_PER_REGION_SQL)

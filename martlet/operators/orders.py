@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from martlet.config import Labels, MartConfig
 from martlet.functions.columns import is_closed, is_label, repaired_score
-from martlet.operators.payments import ORDER_PAYMENT_PROFILE_SQL
 from martlet.sources.envelope import TABLE_COLUMN
 from martlet.sources.tables import SourceTables
 
@@ -205,56 +204,3 @@ def order_enriched(sources: SourceTables, config: MartConfig = MartConfig()) ->
         "avg_review_score",
         "counted",
     )
-
-
-# Reference SQL over the source tables, for tests. Each stage is written as
-# its own statement so the tests check the fused DataFrame plan against an
-# independent reading of the rules.
-ORDER_COST_SQL = """
-SELECT o.order_id, CAST(sum(i.price) + sum(i.delivery_cost) AS DECIMAL(18,2)) AS total_price
-FROM shop_orders o
-JOIN order_items i USING (order_id)
-WHERE o.order_status = 'Доставлено'
-GROUP BY o.order_id
-"""
-
-REVIEW_TOTALS_SQL = """
-SELECT o.order_id,
-       CAST(sum(CASE WHEN r.review_score > 5 THEN r.review_score // 10 ELSE r.review_score END) AS BIGINT)
-         AS total_score,
-       CAST(count(r.review_score) AS BIGINT) AS count_review
-FROM shop_orders o
-JOIN order_reviews r USING (order_id)
-WHERE o.order_status = 'Доставлено' OR o.order_status = 'Отменено'
-GROUP BY o.order_id
-"""
-
-ORDER_RATING_SQL = f"""
-SELECT order_id, CAST(total_score AS DOUBLE) / NULLIF(count_review, 0) AS avg_review_score
-FROM ({REVIEW_TOTALS_SQL}) totals
-"""
-
-ORDER_FACTS_SQL = f"""
-SELECT p.order_id, p.first_payment_type, p.used_promo_in_order, p.used_installments_in_order,
-       c.total_price, r.avg_review_score
-FROM ({ORDER_PAYMENT_PROFILE_SQL}) p
-LEFT JOIN ({ORDER_RATING_SQL}) r USING (order_id)
-LEFT JOIN ({ORDER_COST_SQL}) c USING (order_id)
-"""
-
-ORDER_ENRICHED_SQL = f"""
-SELECT o.order_id, o.buyer_id, b.user_id, b.region, o.order_status, o.order_purchase_ts,
-       CASE WHEN p.order_id IS NULL THEN 0 ELSE 1 END AS has_payment,
-       p.first_payment_type, p.used_promo_in_order, p.used_installments_in_order,
-       c.total_price,
-       CASE WHEN EXISTS (SELECT 1 FROM order_reviews x WHERE x.order_id = o.order_id) THEN 1 ELSE 0 END
-         AS has_review,
-       r.avg_review_score,
-       CASE WHEN o.order_status IN ('Доставлено', 'Отменено') AND p.order_id IS NOT NULL THEN 1 ELSE 0 END
-         AS counted
-FROM shop_orders o
-LEFT JOIN buyers b USING (buyer_id)
-LEFT JOIN ({ORDER_PAYMENT_PROFILE_SQL}) p ON p.order_id = o.order_id
-LEFT JOIN ({ORDER_COST_SQL}) c ON c.order_id = o.order_id
-LEFT JOIN ({ORDER_RATING_SQL}) r ON r.order_id = o.order_id
-"""

@@ -67,42 +67,3 @@ def order_installment_flag(payments: DataFrame) -> DataFrame:
 PAYMENT_ROWS_SQL = """
 SELECT order_id, payment_sequential, payment_type, payment_installments FROM order_payments
 """
-
-# The payment profile
-# written stage by stage, with a ranking window for the first payment.
-FIRST_PAYMENT_SQL = """
-SELECT order_id, payment_type AS first_payment_type
-FROM (
-  SELECT order_id, payment_type,
-         row_number() OVER (PARTITION BY order_id
-                            ORDER BY payment_sequential ASC NULLS LAST,
-                                     payment_type ASC NULLS LAST) AS rn
-  FROM order_payments
-) ranked
-WHERE rn = 1
-"""
-
-ORDER_PROMO_FLAG_SQL = """
-SELECT order_id,
-       CASE WHEN count(*) FILTER (WHERE payment_type = 'промокод') > 0 THEN 1 ELSE 0 END
-         AS used_promo_in_order
-FROM order_payments
-GROUP BY order_id
-"""
-
-ORDER_INSTALLMENT_FLAG_SQL = """
-SELECT order_id,
-       CASE WHEN max(payment_installments) > 1 THEN 1 ELSE 0 END AS used_installments_in_order
-FROM order_payments
-GROUP BY order_id
-"""
-
-ORDER_PAYMENT_PROFILE_SQL = f"""
-WITH first_payment AS ({FIRST_PAYMENT_SQL}),
-     promo AS ({ORDER_PROMO_FLAG_SQL}),
-     installments AS ({ORDER_INSTALLMENT_FLAG_SQL})
-SELECT f.order_id, f.first_payment_type, p.used_promo_in_order, i.used_installments_in_order
-FROM first_payment f
-JOIN promo p USING (order_id)
-JOIN installments i USING (order_id)
-"""

@@ -9,19 +9,19 @@ Two models, both trained and scored as distributed Spark ML pipelines:
 
 Features leave out what the label is made of: order counts for repeat
 buyers, and reviews and delivered cost (which exist only after delivery) for
-cancellations. A customer's history is summed per customer and joined back,
-leaving the order itself out, rather than gathered into a per-customer
-window, so a customer with a huge number of orders stays cheap.
+cancellations. A customer's history counts only orders before the one scored.
+Free-text categories are hashed to a fixed width, so no list of them is
+gathered.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.config import Labels, MartConfig
@@ -30,13 +30,25 @@ from martlet.operators.orders import child_facts, fact_columns
 from martlet.sources.tables import SourceTables
 
 
+#: Columns that free-text categories are hashed into.
+CATEGORY_WIDTH = 256
+_MOST_STEPS = 1000
+
+
 def _pipeline(numeric: list[str], categorical: list[str]) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical])
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in categorical], outputCol="raw")
+    hasher = FeatureHasher(inputCols=categorical, outputCol="categories", numFeatures=CATEGORY_WIDTH)
+    assembler = VectorAssembler(inputCols=[*numeric, "categories"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, model])
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=_MOST_STEPS, regParam=0.01)
+    return Pipeline(stages=[hasher, assembler, scaler, model])
+
+
+def _fit(data: DataFrame, numeric: list[str], categorical: list[str]) -> PipelineModel:
+    """Fit the model, or raise an error if it doesn't converge."""
+    fitted = _pipeline(numeric, categorical).fit(data)
+    if fitted.stages[-1].summary.totalIterations >= _MOST_STEPS:
+        raise RuntimeError(f"the propensity model hasn't converged after {_MOST_STEPS} steps")
+    return fitted
 
 
 def _probability() -> F.Column:
@@ -47,8 +59,8 @@ def _probability() -> F.Column:
 # Repeat buyers.
 def repeat_buyer_features(mart: DataFrame) -> DataFrame:
     """Per feature row: label (two or more orders) and features that do not
-    count orders: mean cost and rating, cancellation and payment habits,
-    region, first-order month, and days between the first order and the
+    count orders: mean cost and rating, cancellations, installments and promo
+    codes per order, region, first-order month, and days between the first order and the
     latest purchase in the table (time the customer had to come back)."""
     # One value for the whole table, read once.
     latest = mart.agg(F.max("last_order_ts")).first()[0]
@@ -59,15 +71,17 @@ def repeat_buyer_features(mart: DataFrame) -> DataFrame:
         (F.col("total_orders") >= 2).cast("double").alias("label"),
         F.coalesce(F.col("avg_order_cost").cast("double"), F.lit(0.0)).alias("mean_cost"),
         F.coalesce(F.col("avg_order_rating"), F.lit(0.0)).alias("rating"),
-        F.col("used_cancel").cast("double").alias("cancelled_any"),
-        F.col("used_installments").cast("double").alias("installments"),
-        F.col("used_money_transfer").cast("double").alias("transfer"),
+        # Shares per order: whether something happened in any order is likelier
+        # the more orders there are, which would give the label away.
+        F.least("canceled_orders_ratio", F.lit(1.0)).alias("cancelled"),
+        (F.col("num_installment_orders") / F.col("total_orders")).alias("installments"),
+        (F.col("num_orders_with_promo") / F.col("total_orders")).alias("promo"),
         F.month("first_order_ts").cast("string").alias("first_month"),
         (F.timestamp_diff("DAY", F.col("first_order_ts"), F.col("latest")).cast("double")).alias("days_to_latest"),
     )
 
 
-REPEAT_NUMERIC = ["mean_cost", "rating", "cancelled_any", "installments", "transfer", "days_to_latest"]
+REPEAT_NUMERIC = ["mean_cost", "rating", "cancelled", "installments", "promo", "days_to_latest"]
 REPEAT_CATEGORICAL = ["region", "first_month"]
 
 
@@ -76,7 +90,7 @@ def repeat_buyer_model(mart: DataFrame) -> DataFrame:
     data = repeat_buyer_features(mart).cache()
     if data.limit(1).count() == 0:
         return mart.sparkSession.createDataFrame([], "user_id string, region string, repeat_probability double")
-    model = _pipeline(REPEAT_NUMERIC, REPEAT_CATEGORICAL).fit(data)
+    model = _fit(data, REPEAT_NUMERIC, REPEAT_CATEGORICAL)
     scored = model.transform(data.where(F.col("label") == 0.0))
     return scored.select("user_id", "region", _probability().alias("repeat_probability"))
 
@@ -84,7 +98,7 @@ def repeat_buyer_model(mart: DataFrame) -> DataFrame:
 # Cancellations.
 def order_history_features(sources: SourceTables, config: MartConfig = MartConfig()) -> DataFrame:
     """One row per order with a buyer record: status, payment profile, item
-    totals, and the customer's other orders and cancellations."""
+    totals, and the customer's earlier orders and cancellations."""
     labels = config.labels
     orders = sources.orders.select("order_id", "buyer_id", "order_status", "order_purchase_ts").join(
         sources.buyers.select("buyer_id", "user_id", "region"), "buyer_id", "inner"
@@ -99,12 +113,8 @@ def order_history_features(sources: SourceTables, config: MartConfig = MartConfi
         F.col("price_sum").cast("double").alias("items_price"),
         F.col("delivery_sum").cast("double").alias("items_delivery"),
     )
-    cancelled = is_label("order_status", labels.cancelled).cast("long")
-    person = enriched.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("user_orders"), F.sum(F.coalesce(cancelled, F.lit(0))).alias("user_cancels")
-    )
-    with_history = enriched.join(person, "user_id", "left")
-    own_cancel = F.coalesce(cancelled, F.lit(0))
+    cancelled = F.coalesce(is_label("order_status", labels.cancelled).cast("long"), F.lit(0))
+    with_history = _with_earlier_orders(enriched.withColumn("cancelled", cancelled))
     return with_history.select(
         "order_id",
         "order_status",
@@ -115,14 +125,34 @@ def order_history_features(sources: SourceTables, config: MartConfig = MartConfi
         F.coalesce(F.col("item_rows"), F.lit(0)).cast("double").alias("item_rows"),
         F.coalesce(F.col("items_price"), F.lit(0.0)).alias("items_price"),
         F.coalesce(F.col("items_delivery"), F.lit(0.0)).alias("items_delivery"),
-        (F.col("user_orders") - 1).cast("double").alias("other_orders"),
-        (F.col("user_cancels") - own_cancel).cast("double").alias("other_cancels"),
+        F.col("earlier_orders").cast("double").alias("earlier_orders"),
+        F.col("earlier_cancels").cast("double").alias("earlier_cancels"),
         F.coalesce("region", F.lit("none")).alias("region"),
     )
 
 
+def _with_earlier_orders(orders: DataFrame) -> DataFrame:
+    """Adds the number of the customer's strictly earlier orders, and how many of
+    them were cancelled. Months are summed first, and only orders of one month are
+    ordered together, so a very large account is spread over its months."""
+    orders = orders.withColumn("month", F.date_trunc("month", "order_purchase_ts"))
+    months = orders.groupBy("user_id", "month").agg(F.count(F.lit(1)).alias("n"), F.sum("cancelled").alias("c"))
+    before = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select("user_id", "month", F.sum("n").over(before).alias("n"), F.sum("c").over(before).alias("c"))
+    micros = F.unix_micros(F.col("order_purchase_ts").cast("timestamp"))
+    within = Window.partitionBy("user_id", "month").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
+    here = orders.withColumns({"here": F.count(F.lit(1)).over(within), "here_cancelled": F.sum("cancelled").over(within)})
+    zero = F.lit(0)
+    return here.join(months, ["user_id", "month"]).withColumns(
+        {
+            "earlier_orders": F.col("here") + F.coalesce("n", zero),
+            "earlier_cancels": F.coalesce("here_cancelled", zero) + F.coalesce("c", zero),
+        }
+    )
+
+
 CANCEL_NUMERIC = ["has_payment", "promo", "installments", "item_rows", "items_price", "items_delivery",
-                  "other_orders", "other_cancels"]
+                  "earlier_orders", "earlier_cancels"]
 CANCEL_CATEGORICAL = ["first_payment_type", "region"]
 
 
@@ -139,7 +169,7 @@ def cancel_propensity_model(sources: SourceTables, config: MartConfig = MartConf
         return sources.orders.sparkSession.createDataFrame(
             [], "order_id string, order_status string, cancel_probability double"
         )
-    model = _pipeline(CANCEL_NUMERIC, CANCEL_CATEGORICAL).fit(closed)
+    model = _fit(closed, CANCEL_NUMERIC, CANCEL_CATEGORICAL)
     open_orders = data.where(F.col("order_status").isNotNull() & ~F.col("order_status").isin(*labels.closed))
     scored = model.transform(open_orders)
     return scored.select("order_id", "order_status", _probability().alias("cancel_probability"))
@@ -149,6 +179,6 @@ def held_out_auc(data: DataFrame, numeric: list[str], categorical: list[str], se
     """Area under the ROC curve on a random fifth of ``data`` held out from
     training; used to check that a model learns something."""
     train, test = data.randomSplit([0.8, 0.2], seed)
-    model = _pipeline(numeric, categorical).fit(train)
+    model = _fit(train, numeric, categorical)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     return evaluator.evaluate(model.transform(test))

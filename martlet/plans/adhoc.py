@@ -108,27 +108,3 @@ def adhoc_reports_run(
         [T.StructField("report", T.StringType(), False), T.StructField("rows", T.LongType(), False)]
     )
     return spark.createDataFrame(counts, schema)
-
-
-def _adhoc_rows_sql() -> str:
-    from martlet.operators.reports import (
-        FIRST_ORDER_COHORTS_FROM_SOURCES_SQL,
-        FREQUENCY_SEGMENTS_FROM_SOURCES_SQL,
-        REGION_STATS_FROM_SOURCES_SQL,
-        TOP_CUSTOMERS_FROM_SOURCES_SQL,
-    )
-
-    parts = {
-        "frequency_segments": FREQUENCY_SEGMENTS_FROM_SOURCES_SQL,
-        "top_customers": TOP_CUSTOMERS_FROM_SOURCES_SQL,
-        "region_stats": REGION_STATS_FROM_SOURCES_SQL,
-        "first_order_cohorts": FIRST_ORDER_COHORTS_FROM_SOURCES_SQL,
-    }
-    return " UNION ALL ".join(
-        f"SELECT '{name}' AS report, CAST((SELECT count(*) FROM ({sql}) r) AS BIGINT) AS rows"
-        for name, sql in parts.items()
-    )
-
-
-# Reference SQL for the rows each report of the run gives.
-ADHOC_REPORT_ROWS_SQL = _adhoc_rows_sql()

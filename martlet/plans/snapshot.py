@@ -53,40 +53,3 @@ def mart_snapshot_diff(
     early = sources.orders.where(F.col("order_purchase_ts") < F.lit(cutoff).cast("timestamp_ntz"))
     before = customer_mart(SourceTables(early, sources.buyers, sources.items, sources.payments, sources.reviews), config)
     return snapshot_diff(before, customer_mart(sources, config))
-
-
-def _diff_sql_column(name: str, dtype: T.DataType) -> str:
-    a, b = f"a.{name}", f"b.{name}"
-    if isinstance(dtype, T.DoubleType):
-        return (
-            f"(CASE WHEN {a} IS NULL OR {b} IS NULL THEN NOT ({a} IS NULL AND {b} IS NULL) "
-            f"ELSE abs({a} - {b}) > 1e-9 * greatest(abs({a}), abs({b})) END)"
-        )
-    return f"({a} IS DISTINCT FROM {b})"
-
-
-def mart_snapshot_diff_sql(mart_sql_before: str, mart_sql_after: str) -> str:
-    """Reference SQL for the difference of two feature tables."""
-    changed = " OR ".join(_diff_sql_column(f.name, f.dataType) for f in MART.fields if f.name not in ("user_id", "region"))
-    return f"""
-WITH a AS ({mart_sql_before}), b AS ({mart_sql_after})
-SELECT coalesce(b.user_id, a.user_id) AS user_id, coalesce(b.region, a.region) AS region,
-       CASE WHEN a.user_id IS NULL THEN 'added' WHEN b.user_id IS NULL THEN 'removed' ELSE 'changed' END AS change
-FROM a FULL JOIN b ON a.user_id = b.user_id AND a.region = b.region
-WHERE a.user_id IS NULL OR b.user_id IS NULL OR {changed}
-"""
-
-
-def _before_cutoff_sql(mart_sql: str, cutoff: str) -> str:
-    early = f"SELECT * FROM shop_orders WHERE order_purchase_ts < TIMESTAMP '{cutoff}'"
-    return f"WITH early_orders AS ({early}) SELECT * FROM ({mart_sql.replace('shop_orders', 'early_orders')}) m"
-
-
-def _mart_snapshot_diff_reference() -> str:
-    from martlet.operators.customers import CUSTOMER_MART_SQL
-
-    return mart_snapshot_diff_sql(_before_cutoff_sql(CUSTOMER_MART_SQL, "2024-07-01 00:00:00"), CUSTOMER_MART_SQL)
-
-
-# Reference SQL of the default snapshot comparison over the source tables.
-MART_SNAPSHOT_DIFF_SQL = _mart_snapshot_diff_reference()

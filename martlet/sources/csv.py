@@ -25,6 +25,9 @@ _CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "emptyValue": '""',
+    # Regions with outer spaces are regions of their own; Spark trims by default.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -95,19 +98,3 @@ def parse_text(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported CSV back into the declared column types."""
     return parse_text(read_csv_text(spark, path, schema.fieldNames()), schema)
-
-
-def _mart_csv_read_sql() -> str:
-    from martlet.operators.customers import CUSTOMER_MART_SQL
-    from martlet.schemas import MART_COLUMNS
-
-    cols = [
-        f"date_trunc('millisecond', {c}) AS {c}" if c in ("first_order_ts", "last_order_ts") else c
-        for c in MART_COLUMNS
-    ]
-    return f"SELECT {', '.join(cols)} FROM ({CUSTOMER_MART_SQL}) m"
-
-
-# Reference SQL for the feature table as read back from its CSV export:
-# timestamps keep milliseconds, as the text format has three digits.
-MART_CSV_READ_SQL = _mart_csv_read_sql()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,19 +35,35 @@ def shared_root(spark: SparkSession) -> str:
 def dataset_root(spark: SparkSession, source_dir: str) -> str:
     """A folder of stored tables for the data in ``source_dir``, under the
     shared root, so that tables built from different inputs never mix."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    path = spark._jvm.org.apache.hadoop.fs.Path(source_dir.rstrip("/"))
+    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    tag = hashlib.sha1(qualified.encode("utf-8")).hexdigest()[:12]
     name = os.path.basename(source_dir.rstrip("/")) or "data"
     return f"{shared_root(spark)}/martlet/{name}-{tag}"
 
 
-def write_table(df: DataFrame, location: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a Parquet table, replacing the previous version."""
-    df.write.mode(mode).parquet(location)
+def write_table(df: DataFrame, location: str) -> None:
+    """Write ``df`` as a new version of the Parquet table at ``location``.
+
+    Versions are folders named by time. A version counts once its write has
+    ended, so a write that breaks off leaves the table as it was, and readers
+    of an earlier version keep their files. Earlier versions are left to the
+    owner of the shared folder to remove.
+    """
+    df.write.parquet(f"{location}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def _current_version(spark: SparkSession, location: str) -> str:
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{location}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    if not found:
+        raise FileNotFoundError(f"no stored table at {location}")
+    return max(status.getPath().getParent().toString() for status in found)
 
 
 def read_stored(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a stored Parquet table, with its declared schema when given."""
+    """Read the current version of a stored table, with its declared schema when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(location)
+    return reader.parquet(_current_version(spark, location))

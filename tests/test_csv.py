@@ -75,7 +75,7 @@ def test_csv_roundtrip(spark, odd_mart):
 
 def test_csv_quotes_commas_quotes_and_newlines(spark):
     # Made-up region texts that need quoting.
-    rows = [("u1", 'Север, "новый"'), ("u2", "строка\nвторая"), ("u3", "")]
+    rows = [("u1", 'Север, "новый"'), ("u2", "строка\nвторая"), ("u3", ""), ("u4", " Юг "), ("u5", "\tВосток")]
     df = spark.createDataFrame(rows, "user_id string, region string")
     path = _scratch(spark, "quoting")
     write_csv(df, path)

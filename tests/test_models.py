@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martlet.operators import clustering, customers, propensity
 from martlet.sources.tables import read_sources
+from tests.conftest import make_sources, ts
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +81,22 @@ def test_segment_profiles_match_a_direct_count(sample):
         assert profile["rows"] == len(members)
         assert profile["avg_orders"] == pytest.approx(sum(r["total_orders"] for r in members) / len(members))
         assert profile["transfer_share"] == pytest.approx(sum(r["used_money_transfer"] for r in members) / len(members))
+
+
+def test_later_orders_leave_earlier_features_alone(spark):
+    # Made-up orders of one customer; the last one is cancelled.
+    placed = [
+        ("o1", "b1", "Доставлено", ts("2023-01-05")),
+        ("o2", "b2", "Отменено", ts("2023-01-20")),
+        ("o3", "b3", "В процессе", ts("2023-03-01")),
+        ("o4", "b4", "Отменено", ts("2023-03-02")),
+    ]
+    buyers = [(f"b{i}", "u1", "A") for i in range(1, 5)]
+
+    def features(orders):
+        sources = make_sources(spark, orders, buyers, [], [], [])
+        return {r["order_id"]: r for r in propensity.order_history_features(sources).collect()}
+
+    before, after = features(placed[:3]), features(placed)
+    assert all(after[order] == row for order, row in before.items())
+    assert [(after[o]["earlier_orders"], after[o]["earlier_cancels"]) for o in ("o1", "o2", "o3", "o4")] == [(0, 0), (1, 0), (2, 1), (3, 1)]

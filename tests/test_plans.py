@@ -52,3 +52,25 @@ def test_year_filter_reaches_parquet(spark, sources):
 def test_top_customers_per_region_limits_before_shuffle(spark, sources):
     plan = _plan(analysis.top_customers_per_region(customers.customer_mart(sources)))
     assert "WindowGroupLimit" in plan
+
+
+def test_replacing_a_stored_table_leaves_its_readers_alone(spark):
+    import pytest
+
+    location = f"{shared_root(spark)}/tests/replaced"
+    write_table(spark.range(3), location)
+    earlier = read_stored(spark, location)
+    write_table(spark.range(5), location)
+    broken = spark.range(4).selectExpr("raise_error(cast(id AS string)) AS id")
+    with pytest.raises(Exception):
+        write_table(broken, location)
+    assert earlier.count() == 3
+    assert read_stored(spark, location).count() == 5
+
+
+def test_report_jobs_can_be_collected_after_each_other(spark, data_dir):
+    from martlet import jobs
+
+    regions = jobs.region_stats(spark, f"{data_dir}/sf0.001")
+    bands = jobs.frequency_segments(spark, f"{data_dir}/sf0.001")
+    assert sum(r["total_users"] for r in regions.collect()) == sum(r["total_users"] for r in bands.collect()) > 0

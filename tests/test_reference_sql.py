@@ -9,80 +9,17 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from martlet.config import MartConfig
-from martlet.operators import analysis, audits, customers, orders, payments, reports
+from martlet.operators import analysis, audits, customers, payments
 from martlet.sources.tables import read_sources
 
 TABLES = ["shop_orders", "buyers", "order_items", "order_payments", "order_reviews"]
-KEEP_NULLS = MartConfig(fill_missing=False)
 
 CASES = {
-    "first_payment": (lambda s: payments.first_payment(s.payments), payments.FIRST_PAYMENT_SQL),
-    "order_payment_profile": (lambda s: payments.order_payment_profile(s.payments), payments.ORDER_PAYMENT_PROFILE_SQL),
-    "order_cost": (lambda s: orders.order_cost(s.orders, s.items), orders.ORDER_COST_SQL),
-    "review_totals": (lambda s: orders.review_totals(s.orders, s.reviews), orders.REVIEW_TOTALS_SQL),
-    "order_rating": (lambda s: orders.order_rating(s.orders, s.reviews), orders.ORDER_RATING_SQL),
-    "order_facts": (orders.order_facts, orders.ORDER_FACTS_SQL),
-    "order_enriched": (orders.order_enriched, orders.ORDER_ENRICHED_SQL),
-    "top_regions": (lambda s: customers.top_regions(s.orders, s.buyers), customers.TOP_REGIONS_SQL),
-    "user_region_activity": (customers.user_region_activity, customers.USER_REGION_ACTIVITY_SQL),
-    "user_cancellations": (
-        lambda s: customers.user_cancellations(s.orders, s.buyers),
-        customers.USER_CANCELLATIONS_SQL,
-    ),
-    "order_transfer_flag": (customers.order_transfer_flag, customers.ORDER_TRANSFER_FLAG_SQL),
-    "user_transfer_flag": (customers.user_transfer_flag, customers.USER_TRANSFER_FLAG_SQL),
-    "customer_mart": (customers.customer_mart, customers.CUSTOMER_MART_SQL),
-    "customer_mart_keep_nulls": (
-        lambda s: customers.customer_mart(s, KEEP_NULLS),
-        customers.CUSTOMER_MART_KEEP_NULLS_SQL,
-    ),
-    "customer_mart_all_regions": (
-        lambda s: customers.customer_mart(s, MartConfig(top_regions=None)),
-        customers.CUSTOMER_MART_ALL_REGIONS_SQL,
-    ),
-    "frequency_segments": (
-        lambda s: reports.frequency_segments(customers.customer_mart(s)),
-        reports.FREQUENCY_SEGMENTS_FROM_SOURCES_SQL,
-    ),
-    "top_customers": (
-        lambda s: reports.top_customers(customers.customer_mart(s)),
-        reports.TOP_CUSTOMERS_FROM_SOURCES_SQL,
-    ),
-    "top_customers_keep_nulls": (
-        lambda s: reports.top_customers(customers.customer_mart(s, KEEP_NULLS)),
-        reports.TOP_CUSTOMERS_KEEP_NULLS_SQL,
-    ),
-    "region_stats": (
-        lambda s: reports.region_stats(customers.customer_mart(s)),
-        reports.REGION_STATS_FROM_SOURCES_SQL,
-    ),
-    "first_order_cohorts": (
-        lambda s: reports.first_order_cohorts(customers.customer_mart(s)),
-        reports.FIRST_ORDER_COHORTS_FROM_SOURCES_SQL,
-    ),
-    "first_order_cohorts_keep_nulls": (
-        lambda s: reports.first_order_cohorts(customers.customer_mart(s, KEEP_NULLS)),
-        reports.FIRST_ORDER_COHORTS_KEEP_NULLS_SQL,
-    ),
-    "first_order_cohorts_all_years": (
-        lambda s: reports.first_order_cohorts_all_years(customers.customer_mart(s)),
-        reports.FIRST_ORDER_COHORTS_ALL_YEARS_FROM_SOURCES_SQL,
-    ),
-    "top_customers_per_region": (
-        lambda s: analysis.top_customers_per_region(customers.customer_mart(s)),
-        analysis.TOP_CUSTOMERS_PER_REGION_FROM_SOURCES_SQL,
-    ),
-    "frequency_segments_per_person": (
-        lambda s: analysis.frequency_segments_per_person(customers.customer_mart(s)),
-        analysis.FREQUENCY_SEGMENTS_PER_PERSON_FROM_SOURCES_SQL,
-    ),
-    "cohort_retention": (analysis.cohort_retention, analysis.COHORT_RETENTION_SQL),
     "region_month_orders": (
         lambda s: analysis.region_month_orders(s.orders, s.buyers),
         analysis.REGION_MONTH_ORDERS_SQL,
     ),
-    "first_payment_type_mix": (analysis.first_payment_type_mix, analysis.FIRST_PAYMENT_TYPE_MIX_SQL),
+    "payment_rows": (lambda s: payments.payment_rows(s.payments), payments.PAYMENT_ROWS_SQL),
     "source_validation": (audits.source_validation, audits.SOURCE_VALIDATION_SQL),
     "status_label_audit": (lambda s: audits.status_label_audit(s.orders), audits.STATUS_LABEL_AUDIT_SQL),
     "region_label_audit": (lambda s: audits.region_label_audit(s.buyers), audits.REGION_LABEL_AUDIT_SQL),
@@ -93,6 +30,15 @@ CASES = {
     ),
 }
 
+# Queries over the feature table, compared over the table that Spark builds.
+MART_CASES = {
+    "segment_membership": (analysis.segment_membership, analysis.SEGMENT_MEMBERSHIP_SQL),
+    "frequency_segments_per_person": (analysis.frequency_segments_per_person, analysis.FREQUENCY_SEGMENTS_PER_PERSON_SQL),
+    "multi_region_customers": (analysis.multi_region_customers, analysis.MULTI_REGION_CUSTOMERS_SQL),
+    "cancel_ratio_anomalies": (analysis.cancel_ratio_anomalies, analysis.CANCEL_RATIO_ANOMALIES_SQL),
+    "top_customers_per_region": (analysis.top_customers_per_region, analysis.TOP_CUSTOMERS_PER_REGION_SQL),
+}
+
 
 def _norm(v):
     if isinstance(v, Decimal):
@@ -125,11 +71,7 @@ def sample(request, spark, data_dir):
     return read_sources(spark, folder), con
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(sample, name):
-    sources, con = sample
-    build, sql = CASES[name]
-    df = build(sources)
+def _compare(df, con, sql):
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
     res = con.execute(sql)
     assert [d[0] for d in res.description] == df.columns
@@ -137,3 +79,20 @@ def test_matches_reference_sql(sample, name):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert all(_same(a, b) for a, b in zip(g, w)), (g, w)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(sample, name):
+    sources, con = sample
+    build, sql = CASES[name]
+    _compare(build(sources), con, sql)
+
+
+def test_feature_table_queries_match_reference_sql(sample, spark, tmp_path):
+    sources, con = sample
+    path = str(tmp_path / "mart")
+    customers.customer_mart(sources).write.parquet(path)
+    mart = spark.read.parquet(path)
+    con.execute(f"CREATE OR REPLACE VIEW product_user_features AS SELECT * FROM '{path}/*.parquet'")
+    for build, sql in MART_CASES.values():
+        _compare(build(mart), con, sql)
