@@ -124,6 +124,11 @@ def customer_mart_all_regions(spark: SparkSession, source_dir: str) -> DataFrame
     return customers.customer_mart(read_sources(spark, source_dir), ALL_REGIONS)
 
 
+def region_label_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feature table with region spellings merged before regions are ranked."""
+    return customers.customer_mart(customers.merge_region_spellings(read_sources(spark, source_dir)))
+
+
 def mart_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the feature table as Parquet, replacing any previous content, and
     read it back."""

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.config import Labels, MartConfig, ReportConfig
-from martlet.functions.columns import band_label, is_label
-from martlet.operators.customers import orders_with_buyers, scoped_orders
+from martlet.functions.columns import band_label, is_closed, is_label
+from martlet.operators.customers import orders_with_buyers, scope_regions
 from martlet.operators.orders import order_cost
 from martlet.operators.payments import order_payment_profile
 from martlet.operators.reports import frequency_segments, with_segment
@@ -94,9 +94,11 @@ def cohort_retention(sources: SourceTables, config: MartConfig = MartConfig()) -
     Orders are first reduced to distinct (pair, month) rows, so the window
     that finds each pair's first month sees at most one row per month.
     """
+    # Only whether an order was paid matters here, not its items and reviews.
+    placed = orders_with_buyers(sources.orders, sources.buyers)
+    closed = scope_regions(placed, sources.orders, sources.buyers, config.top_regions).where(is_closed("order_status", config.labels))
     months = (
-        scoped_orders(sources, config)
-        .where(F.col("counted") == 1)
+        closed.join(sources.payments.select("order_id"), "order_id", "left_semi")
         .select("user_id", "region", F.trunc("order_purchase_ts", "month").alias("order_month"))
         .distinct()
     )

@@ -169,3 +169,23 @@ def test_cohort_mean_lifetime_does_not_overflow(spark):
     mart = spark.createDataFrame(rows, MART)
     got = reports.first_order_cohorts(mart).collect()
     assert [(r["month"], r["total_users"], r["avg_lifetime"]) for r in got] == [(5, 2000, life)]
+
+
+def test_merged_region_spellings_and_retention(spark):
+    from martlet.operators import analysis, customers
+    from tests.conftest import make_sources, ts
+
+    # Made-up orders: two spellings of one region, one unpaid order, one reorder.
+    orders = [
+        ("o1", "b1", "Доставлено", ts("2023-01-05")),
+        ("o2", "b2", "Доставлено", ts("2023-03-05")),
+        ("o3", "b3", "Отменено", ts("2023-02-05")),
+        ("o4", "b4", "Доставлено", ts("2023-04-05")),
+    ]
+    buyers = [("b1", "u1", "Север  Юг"), ("b2", "u1", " север юг"), ("b3", "u2", "A"), ("b4", "u2", None)]
+    payments = [("o1", 1, "x", 1), ("o2", 1, "x", 1), ("o2", 2, "x", 1), ("o4", 1, "x", 1)]
+    sources = customers.merge_region_spellings(make_sources(spark, orders, buyers, [], payments, []))
+    mart = customers.customer_mart(sources).collect()
+    assert [(r["user_id"], r["region"], r["total_orders"]) for r in mart] == [("u1", "север юг", 2)]
+    kept = sorted((r["month_offset"], r["active_pairs"], r["cohort_size"]) for r in analysis.cohort_retention(sources).collect())
+    assert kept == [(0, 1, 1), (2, 1, 1)]
