@@ -245,5 +245,8 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     every row of the ``documents`` table."""
     found = with_personal_data(read_table(spark, source_dir, "documents").select("doc_id", "text"))
     exact = found.withColumn("exact", F.filter("spans", lambda s: s["exact"]))
-    counts = [F.size(F.filter("exact", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
-    return exact.select("doc_id", *counts, F.sha2(_listed(F.col("exact")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("exact", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return exact.select("doc_id", *map(number, KINDS), F.sha2(_listed(F.col("exact")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

@@ -1,5 +1,6 @@
 """Tokens, quality, personal data and benchmark leaks on small built texts."""
 
+import hashlib
 import os
 import random
 import re
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from martlet.llm.bpe import codec, round_trip, vocabulary_path
 from martlet.llm.decontamination import contaminated_documents
-from martlet.llm.personal_data import mask_personal_data, with_personal_data
+from martlet.llm.personal_data import document_personal_data, mask_personal_data, with_personal_data
 from martlet.llm.quality import judge_quality
 from martlet.llm.token_histogram import context_limits, length_histogram
 
@@ -73,6 +74,42 @@ def test_personal_data_positions_and_masks(spark):
     assert masked[3] is None and masked[5] == texts[5]
 
 
+def expected_exact_spans(text):
+    """Kind, start and end of each exact match, by a plain search."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def valid(kind, value):
+        digits = [int(c) for c in value if c.isdigit()]
+        doubled = [d * 2 - 9 * (d > 4) for d in digits[-2::-2]]
+        checks = {
+            "ip": lambda: all(int(part) <= 255 for part in value.split(".")),
+            "card": lambda: 16 <= len(digits) <= 19 and (sum(doubled) + sum(digits[-1::-2])) % 10 == 0,
+            "phone": lambda: 8 <= len(digits) <= 15,
+        }
+        return checks.get(kind, lambda: True)()
+
+    return [(k, m.start(), m.end()) for k, p in patterns.items() for m in re.finditer(p, text or "") if valid(k, m.group())]
+
+
+def test_exact_personal_data_equals_a_plain_search(spark, tmp_path):
+    # Made-up contact data, whole and in pieces that meet at random.
+    rng = random.Random(8)
+    parts = ["a.b@c.org", "@", "x", ".", "10.0.0.30", "256.1.1.1", "4111 1111 1111 1111", "4111-1111", "+1 555 010 9999", "+", " ", "é", "😀", "7", "-", "\n"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.choice([3, 12, 40]))) for _ in range(600))]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in document_personal_data(spark, str(tmp_path)).collect():
+        spans = expected_exact_spans(texts[row["doc_id"]])
+        assert [row[f"n_{kind}"] for kind in ("email", "ip", "card", "phone")] == [sum(s[0] == kind for s in spans) for kind in ("email", "ip", "card", "phone")]
+        listed = [":".join(map(str, s)) for s in spans]
+        assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row["spans"].split(","))
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     question = "A farmer named Peter has 12 apples and gives 5 of them to Maria before Peter walks home with the rest"
     other = question.replace("Peter", "Oskar").replace("12", "31").replace("Maria", "Lina")
