@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.config import MART_TABLE, MartConfig
-from martlet.operators import analysis, audits, clustering, customers, orders, payments, propensity, reports
+from martlet.operators import analysis, audits, clustering, customers, marketplace, orders, payments, propensity, reports
 from martlet.plans import adhoc, snapshot
 from martlet.schemas import MART
 from martlet.sources.csv import read_csv_text, read_csv_typed, write_csv
@@ -325,3 +325,16 @@ def report_csv_read(spark: SparkSession, source_dir: str) -> DataFrame:
     parsing its interval text."""
     report = _report(spark, source_dir, "first_order_cohorts")
     return read_csv_typed(spark, workspace(spark, source_dir).report("first_order_cohorts"), report.schema)
+
+
+# The marketplace: deliveries, sellers and product pairs.
+def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marketplace.delivery_performance(read_sources(spark, source_dir))
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marketplace.seller_scorecard(read_sources(spark, source_dir))
+
+
+def product_bundles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marketplace.product_bundles(read_sources(spark, source_dir))
