@@ -24,6 +24,12 @@ from martlet.llm.tables import read_table, without
 from martlet.sources.store import shared_root
 
 
+#: Words in a shingle when near duplicates are looked for.
+SHINGLE_WORDS = 5
+#: Jaccard similarity of two documents' shingles from which they are near duplicates.
+NEAR_DUPLICATE_PERCENT = 80
+
+
 def keep_natural_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     return without(docs, judge_quality(docs).where("NOT kept"))
@@ -31,7 +37,8 @@ def keep_natural_texts(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of every group of near duplicates, keep the document with the smallest id."""
-    return without(docs, ngram_components(docs).where("component_id != doc_id"))
+    components = ngram_components(docs, width=SHINGLE_WORDS, percent=NEAR_DUPLICATE_PERCENT)
+    return without(docs, components.where("component_id != doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
