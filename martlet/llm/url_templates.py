@@ -1,11 +1,12 @@
 """URL filter: explicit rules first, then verdicts learned for path templates.
 
 Pages that a rule settles serve as labels for the rest. Per host, the paths form
-a tree of segments. Segments with a digit are variable and become wildcards.
-Level by level, a branch whose share of blocked pages can't be told from that of
-its siblings is merged with them into a wildcard, so a host ends up with few
-templates. A template is rejected when its share of blocked labels, smoothed
-towards one half, is high; one without enough evidence is allowed.
+a tree of segments. Segments with a digit are variable and become ``#``. Level by
+level, a branch whose share of blocked pages can't be told from that of its
+siblings is merged with them into the wildcard ``*``, so a host ends up with few
+templates. A branch without labels isn't merged with labelled ones, as nothing
+tells that it is like them. A template is rejected when its share of blocked
+labels, smoothed towards one half, is high; one without enough evidence is allowed.
 
 A null URL, or one without ``://``, has an empty host and path. Pages are only
 counted by host and typed path before anything is joined, so a host that has a
@@ -73,9 +74,10 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
 
 
 def typed_segments(path: Column, depth: int = DEPTH) -> Column:
-    """The first ``depth`` path segments, with those that hold a digit as ``*``."""
+    """The first ``depth`` path segments, with those that hold a digit as ``#``,
+    which no path has. A segment ``*`` is escaped, to differ from the wildcard."""
     segments = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, depth)
-    return F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
+    return F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), "#").when(s == "*", "%2A").otherwise(s))
 
 
 def path_templates(labelled: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -96,7 +98,8 @@ def path_templates(labelled: DataFrame, depth: int = DEPTH) -> DataFrame:
         share = F.col("all_blocked") / F.greatest("all_labels", F.lit(1))
         apart = F.abs(F.col("blocked") - share * F.col("labels"))
         distinct = apart > MERGE_ERRORS * F.sqrt(F.greatest(share * (1 - share), F.lit(0)) * F.col("labels")) + 1e-9
-        kept = cut_lineage(branches.join(siblings, ["host", "parent"]).where(distinct).select("host", "parent", "segment", F.lit(True).alias("own")))
+        unknown = (F.col("labels") == 0) & (F.col("all_labels") > 0)
+        kept = cut_lineage(branches.join(siblings, ["host", "parent"]).where(distinct | unknown).select("host", "parent", "segment", F.lit(True).alias("own")))
         named = F.when(F.col("own") | F.col("segment").isNull(), F.col("segment")).otherwise("*")
         recoded = F.when(
             F.size("template") > level,

@@ -22,11 +22,26 @@ def test_rules_then_templates(spark):
         ("workshop.com", "/ads/1", "com/", "allow"), ("", "", None, "allow"), ("", "", None, "allow"),
         ("shop.com", "", None, "allow"), ("a.org", "/b", None, "allow"),
     ]
-    # Every labelled page of the host is blocked, so its one template is rejected.
-    assert (got[999]["template"], got[999]["verdict"]) == ("/*/*", "block")
+    # Nothing is known about the host's other branch.
+    assert (got[999]["template"], got[999]["purity"], got[999]["verdict"]) == ("/y/*", 0.5, "allow")
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
+def test_only_labelled_branches_lend_their_verdict(spark):
+    rules = (("block", "net/es/"), ("block", "net/fr/"), ("block", "net/p1"))
+    urls = []
+    for host, n in (("small.net", 20), ("large.net", 2000)):
+        urls += [f"http://{host}/{lang}/{i}" for lang in ("es", "fr") for i in range(n)]
+        urls += [f"http://{host}/{branch}/5" for branch in ("en", "de", "77", "*")]
+    # Pages of one variable segment, of which a rule settles most.
+    urls += [f"http://other.net/p1{i}" for i in range(200)] + ["http://other.net/p2"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {(r["host"], r["path"]): (r["template"], r["verdict"]) for r in judge_urls(pages, rules).where("rule IS NULL").collect()}
+    branches = {"/en/5": "/en/*", "/de/5": "/de/*", "/77/5": "/#/*", "/*/5": "/%2A/*"}
+    expected = {(host, path): (template, "allow") for host in ("small.net", "large.net") for path, template in branches.items()}
+    assert got == expected | {("other.net", "/p2"): ("/*", "block")}
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rng = random.Random(5)
     rows = [(i, "copy" * 40 if i % 3 == 0 else "x" * rng.randrange(400) + str(i)) for i in range(1500)] + [(5000, None), (5001, "")]
