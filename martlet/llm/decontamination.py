@@ -3,10 +3,12 @@ with other numbers, names or units.
 
 Texts are reduced to templates: numbers, units and capitalised names become typed
 placeholders, and other words are lower-cased without outer punctuation. Every
-window of eight template words is looked up among the benchmark's by hash. Where
-enough windows line up, the original words in the placeholders are compared: a
-re-parameterised question replaces each value by one other value throughout, so a
-value with two replacements is a chance likeness and is dropped.
+window of eight template words is looked up among the benchmark's by hash. As a
+copy can be in other case, windows are also looked up with their names as plain
+lower-cased words. Where enough windows line up, the original words in the
+placeholders are compared: a re-parameterised question replaces each value by one
+other value throughout, so a value with two replacements is a chance likeness and
+is dropped.
 
 Everything runs as built-in SQL functions. Windows of the benchmark that are mostly
 placeholders say nothing and are left out, which also keeps lists of names from
@@ -51,10 +53,9 @@ def _bare(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), _OUTER_SYMBOLS, "")
 
 
-def _template(bare: Column) -> Column:
-    """The template of a bare text: for each word its type, or its lower case."""
-    named = F.regexp_replace(F.regexp_replace(bare, _NUMBER_WORD, NUMBER), _NAME_WORD, NAME)
-    return F.transform(words_of(F.lower(named)), lambda w: F.when(w.isin(UNITS), UNIT).otherwise(w))
+def _typed(text: Column) -> Column:
+    """The lower-cased words of a text, with units as their type."""
+    return F.transform(words_of(F.lower(text)), lambda w: F.when(w.isin(UNITS), UNIT).otherwise(w))
 
 
 def _windows(hashes: Column) -> Column:
@@ -65,22 +66,32 @@ def _windows(hashes: Column) -> Column:
 
 
 def _with_template(texts: DataFrame) -> DataFrame:
-    """Adds the bare ``words`` and, aligned with them, their ``template``."""
-    return texts.withColumn("bare", _bare(F.col("text"))).withColumns({"words": words_of(F.col("bare")), "template": _template(F.col("bare"))})
+    """Adds the lower-cased bare ``words`` and, aligned with them, their
+    ``template`` and ``plain``, the template without names."""
+    bare = texts.withColumn("bare", _bare(F.col("text"))).withColumn("counted", F.regexp_replace("bare", _NUMBER_WORD, NUMBER))
+    named = F.regexp_replace("counted", _NAME_WORD, NAME)
+    return bare.withColumns({"words": words_of(F.lower("bare")), "template": _typed(named), "plain": _typed(F.col("counted"))})
 
 
-def _hashed(texts: DataFrame) -> DataFrame:
-    """Adds ``template`` and the hash of each of its words."""
-    return _with_template(texts).withColumn("hashes", F.transform("template", lambda w: F.xxhash64(w)))
+def _with_windows(texts: DataFrame) -> DataFrame:
+    """A row for each window, with its place ``at`` and its hashes ``named`` and
+    ``plain``, which are equal if it has no name."""
+    hashed = _with_template(texts).withColumns({f"{c}_hashes": F.transform(c, lambda w: F.xxhash64(w)) for c in ("template", "plain")})
+    windows = F.arrays_zip(_windows(F.col("template_hashes")).alias("named"), _windows(F.col("plain_hashes")).alias("plain"))
+    return hashed.select(*texts.columns, "template", F.col("plain").alias("plain_template"), F.posexplode(windows).alias("at", "window")).select("*", "window.*")
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """``(key, item_id, item_at)`` for each telling window of the benchmark."""
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    placed = _hashed(items).select("item_id", "template", F.posexplode(_windows(F.col("hashes"))).alias("item_at", "key"))
-    window = F.slice("template", F.col("item_at") + 1, WINDOW)
-    literals = F.size(F.filter(window, lambda w: ~w.isin(NUMBER, UNIT, NAME)))
-    return placed.where(literals >= MIN_LITERALS).select("key", "item_id", "item_at")
+    placed = _with_windows(items)
+
+    def telling(key: str, template: str) -> DataFrame:
+        window = F.slice(template, F.col("at") + 1, WINDOW)
+        literals = F.size(F.filter(window, lambda w: ~w.isin(NUMBER, UNIT, NAME)))
+        return placed.where(literals >= MIN_LITERALS).select(F.col(key).alias("key"), "item_id", F.col("at").alias("item_at"))
+
+    return telling("named", "template").union(telling("plain", "plain_template")).distinct()
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -89,7 +100,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     many of its numbers, names and units were replaced."""
     texts, items = docs.select("doc_id", "text"), benchmark.select("item_id", "text")
     keys = cut_lineage(benchmark_windows(items))
-    windows = _hashed(texts).select("doc_id", F.posexplode(_windows(F.col("hashes"))).alias("doc_at", "key"))
+    both_keys = F.when(F.col("named") == F.col("plain"), F.array("named")).otherwise(F.array("named", "plain"))
+    windows = _with_windows(texts).select("doc_id", F.col("at").alias("doc_at"), F.explode(both_keys).alias("key"))
     hits = windows.join(if_small(keys), "key")
     # Windows at one distance belong to one copy of the item.
     aligned = cut_lineage(

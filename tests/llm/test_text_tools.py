@@ -119,3 +119,12 @@ def test_leaks_with_other_numbers_and_names(spark):
     items = spark.createDataFrame([(1, question), (2, question), (3, None), (4, "too short")], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]): r["n_replaced"] for r in contaminated_documents(docs, items).collect()}
     assert got == {(0, 1): 0, (1, 1): 3}
+
+
+def test_leaks_in_other_case(spark):
+    question = "When Anna visits Oslo with Erik, how many of the 12 trains from Bergen does Anna see before Erik leaves Oslo again?"
+    texts = [question, question.lower(), question.upper(), question.title(), question.replace("Anna", "ANNA", 1)]
+    docs = spark.createDataFrame([(i, f"Some words first. {t}", "en") for i, t in enumerate(texts)], DOCS)
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    got = {r["doc_id"]: (r["n_words"], r["n_replaced"]) for r in contaminated_documents(docs, items).collect()}
+    assert got == {i: (len(question.split()), 0) for i in range(len(texts))}
