@@ -7,8 +7,8 @@ window of eight template words is looked up among the benchmark's by hash. As a
 copy can be in other case, windows are also looked up with their names as plain
 lower-cased words. Where enough windows line up, the original words in the
 placeholders are compared: a re-parameterised question replaces each value by one
-other value throughout, so a value with two replacements is a chance likeness and
-is dropped.
+other value throughout. Where a value has two replacements, the likeness may be
+chance, and only windows repeated word for word count.
 
 Everything runs as built-in SQL functions. Windows of the benchmark that are mostly
 placeholders say nothing and are left out, which also keeps lists of names from
@@ -117,11 +117,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     places = F.sequence(first, last - 1)
     slots = F.filter(places, lambda i: F.get("item_template", i).isin(NUMBER, UNIT, NAME) & (F.get("item_template", i) == F.get("template", i + F.col("shift"))))
     values = F.array_distinct(F.transform(slots, lambda i: F.struct(F.get("asked", i).alias("was"), F.get("words", i + F.col("shift")).alias("now"))))
-    checked = both.select("doc_id", "item_id", "n_words", F.size("asked").alias("item_words"), values.alias("values"))
+    same = F.filter("starts", lambda i: F.slice("asked", i + 1, WINDOW) == F.slice("words", i + F.col("shift") + 1, WINDOW))
+    checked = both.select("doc_id", "item_id", "n_words", F.size("asked").alias("item_words"), values.alias("values"), covered_words(same, WINDOW).alias("n_same"))
     consistent = F.size("values") == F.size(F.array_distinct(F.col("values.was")))
     replaced = F.size(F.filter("values", lambda v: v["was"] != v["now"]))
     return (
-        checked.where(consistent)
+        checked.withColumn("n_words", F.when(consistent, F.col("n_words")).otherwise(F.col("n_same")))
+        .where("n_words > 0")
         .groupBy("doc_id", "item_id")
         .agg(F.sum("n_words").alias("n_words"), F.first("item_words").alias("item_words"), F.max(replaced).alias("n_replaced"))
         .where(F.col("n_words") >= F.least(F.lit(MIN_OVERLAP), F.col("item_words")))

@@ -113,12 +113,14 @@ def test_exact_personal_data_equals_a_plain_search(spark, tmp_path):
 def test_leaks_with_other_numbers_and_names(spark):
     question = "A farmer named Peter has 12 apples and gives 5 of them to Maria before Peter walks home with the rest"
     other = question.replace("Peter", "Oskar").replace("12", "31").replace("Maria", "Lina")
-    mixed = question.replace("Peter", "Oskar", 1)
-    texts = [f"Some words first. {question}. And more.", f"intro {other} outro", f"intro {mixed} outro", "nothing of the kind", None, "", question[:30]]
+    mixed = other.replace("Oskar", "Karl", 1)
+    edited = question.replace("Peter", "Oskar", 1)
+    texts = [f"Some words first. {question}. And more.", f"intro {other} outro", f"intro {mixed} outro", "nothing of the kind", None, "", question[:30], f"intro {edited} outro"]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], DOCS)
     items = spark.createDataFrame([(1, question), (2, question), (3, None), (4, "too short")], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]): r["n_replaced"] for r in contaminated_documents(docs, items).collect()}
-    assert got == {(0, 1): 0, (1, 1): 3}
+    # The last text repeats 17 words in a row as they are, so it counts although one of two equal names was edited.
+    assert got == {(0, 1): 0, (1, 1): 3, (7, 1): 1}
 
 
 def test_leaks_in_other_case(spark):
