@@ -11,6 +11,8 @@ lengths and carried over between blocks, so no single task sorts the histogram.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     return lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
 
 
-def context_limits(histogram: DataFrame) -> DataFrame:
-    """For every length that occurs, taken as a context limit:
+def context_limits(histogram: DataFrame, limits: Sequence[int] | None = None) -> DataFrame:
+    """For each of ``limits``, or else every length that occurs, as a context limit:
 
     - ``n_docs``: documents of just this length
     - ``docs_within``, ``share_within``: documents that fit, and their share, so
@@ -37,6 +39,9 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     - ``tokens_kept``: tokens left when longer documents are cut to the limit
     - ``tokens_lost``: tokens beyond the limit
     """
+    if limits is not None:
+        asked = histogram.sparkSession.createDataFrame([(n, 0) for n in limits], "n_tokens long, n_docs long")
+        histogram = histogram.unionByName(asked).groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs"))
     histogram = histogram.withColumn("block", F.floor(F.col("n_tokens") / BLOCK)).withColumn("tokens", F.col("n_tokens") * F.col("n_docs"))
     totals = histogram.groupBy("block").agg(F.sum("n_docs").alias("docs"), F.sum("tokens").alias("tokens"))
     # One row per block of lengths: a few hundred for documents of a million tokens.
@@ -57,11 +62,13 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     )
     docs_cut = F.col("all_docs") - F.col("docs_within")
     kept = F.col("tokens_within") + docs_cut * F.col("n_tokens")
+    if limits is not None:
+        sums = sums.where(F.col("n_tokens").isin(list(limits)))
     return sums.select(
         F.col("n_tokens").alias("context_limit"),
         "n_docs",
         "docs_within",
-        (F.col("docs_within") / F.col("all_docs")).alias("share_within"),
+        F.try_divide("docs_within", "all_docs").alias("share_within"),
         "tokens_within",
         docs_cut.alias("docs_cut"),
         kept.alias("tokens_kept"),

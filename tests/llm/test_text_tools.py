@@ -38,8 +38,12 @@ def test_round_trip_of_odd_rows(spark):
 
 def test_context_limits_equal_direct_sums(spark):
     lengths = [0, 0, 3, 5, 5, 9000, 20_000]
-    rows = context_limits(length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long"))).collect()
-    for r in rows:
+    histogram = length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long"))
+    rows = context_limits(histogram).collect()
+    asked = context_limits(histogram, [2048, 4096, 5, 50_000]).collect()
+    assert sorted(r["context_limit"] for r in asked) == [5, 2048, 4096, 50_000]
+    assert [r["share_within"] for r in context_limits(histogram.limit(0), [2048]).collect()] == [None]
+    for r in rows + asked:
         limit = r["context_limit"]
         assert r["docs_within"] == sum(n <= limit for n in lengths)
         assert r["tokens_kept"] == sum(min(n, limit) for n in lengths)
