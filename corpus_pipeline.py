@@ -4,6 +4,9 @@ Each stage takes the documents that the one before it left and decides on all of
 them. Its result is written as Parquet before the next stage reads it, so a lost
 executor costs part of one stage.
 
+A document without an id gets one from its text in the first stage, so from there
+on every document can be told from others and dropped.
+
     from corpus_pipeline import run
     tokens = run(spark, "/data/corpus")   # a folder with documents.parquet and benchmark.parquet
 """
@@ -20,7 +23,7 @@ from martlet.llm.decontamination import contaminated_documents
 from martlet.llm.ngram_join import ngram_components
 from martlet.llm.personal_data import mask_personal_data
 from martlet.llm.quality import judge_quality
-from martlet.llm.tables import read_table, without
+from martlet.llm.tables import cut_lineage, if_small, read_table, without
 from martlet.sources.store import shared_root
 
 
@@ -30,15 +33,28 @@ SHINGLE_WORDS = 5
 NEAR_DUPLICATE_PERCENT = 80
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ids for those without, from 2**62 on and equal for equal texts."""
+    own = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return docs.withColumn("doc_id", F.coalesce("doc_id", own))
+
+
 def keep_natural_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
+    docs = with_ids(docs)
     return without(docs, judge_quality(docs).where("NOT kept"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of every group of near duplicates, keep the document with the smallest id."""
+    """Of every group of near duplicates, keep the document with the smallest id,
+    and of repeated rows one."""
     components = ngram_components(docs, width=SHINGLE_WORDS, percent=NEAR_DUPLICATE_PERCENT)
-    return without(docs, components.where("component_id != doc_id"))
+    kept = without(docs, components.where("component_id != doc_id"))
+    repeated = cut_lineage(components.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return without(kept, repeated).unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

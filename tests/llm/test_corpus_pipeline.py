@@ -1,6 +1,8 @@
 """Stages of the corpus pipeline on small built tables."""
 
-from corpus_pipeline import keep_one_of_each
+import random
+
+from corpus_pipeline import keep_natural_texts, keep_one_of_each
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -12,3 +14,17 @@ def test_near_duplicates_share_four_fifths_of_their_five_word_shingles(spark):
     near[20] = far[10] = far[30] = "other"
     docs = spark.createDataFrame([(i, " ".join(w), "en") for i, w in enumerate([words, near, far])], DOCS)
     assert {r["doc_id"] for r in keep_one_of_each(spark, docs, "").collect()} == {0, 2}
+
+
+def test_repeated_rows_and_rows_without_id(spark):
+    rng = random.Random(3)
+    words = ["the", "of", "and", "to", "in", "is", "river", "stone", "light", "walks", "house", "green", "under"]
+    first, second, third = (" ".join(rng.choice(words) + rng.choice(["", "", "s", "ly"]) for _ in range(400)) for _ in range(3))
+    symbols = " | ".join(f"Item{i}%%%" for i in range(200))
+    rows = [(1, first)] * 20 + [(2, second), (None, second), (None, third), (None, third), (None, symbols), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], DOCS)
+    natural = keep_natural_texts(spark, docs, "").localCheckpoint()
+    assert sorted(r["text"] for r in natural.collect()) == sorted([first] * 20 + [second] * 2 + [third] * 2)
+    kept = sorted((r["doc_id"], r["text"]) for r in keep_one_of_each(spark, natural, "").collect())
+    assert kept[:2] == [(1, first), (2, second)]
+    assert [text for _, text in kept[2:]] == [third] and kept[2][0] >= 1 << 62
