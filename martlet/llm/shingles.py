@@ -58,10 +58,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words in ``data`` and, per text, where its words begin."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray, blank: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, begin and end of each word in ``data``, which holds texts that meet at
+    ``bounds``. ``blank`` says of each byte value whether it separates words."""
     n = len(data)
-    inside = ~_SPACE[data]
+    inside = ~blank[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -72,11 +73,12 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     up, down = _POWERS.upto(n)
     running = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_VALUES[data] * up[:n], out=running[1:])
-    return mix((running[last] - running[first]) * down[first]), np.searchsorted(first, bounds)
+    return mix((running[last] - running[first]) * down[first]), first, last
 
 
 def _sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    words, at = _words(data, bounds)
+    words, first, _ = word_hashes(data, bounds)
+    at = np.searchsorted(first, bounds)
     grams = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)
     for k in range(width):
         grams += words[k : k + len(grams)] * _PLACES[k]
@@ -94,12 +96,9 @@ def _sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarr
             yield grams[:0]
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """One sorted array of distinct shingle hashes per text, in order.
-
-    A text with fewer words than ``width`` has its whole word sequence as its
-    one shingle; a null, empty or blank text has none.
-    """
+def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The bytes of consecutive texts, about ``CHUNK_BYTES`` at once, with the number
+    of the first text and the bounds between them. A null text counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
@@ -108,10 +107,18 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
         end = min(end, len(texts))
-        a, b = offsets[row], offsets[end]
-        if a == b:
-            for _ in range(row, end):
-                yield np.zeros(0, dtype=np.uint64)
-        else:
-            yield from _sets(data[a:b], offsets[row : end + 1] - a, width)
+        yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """One sorted array of distinct shingle hashes per text, in order.
+
+    A text with fewer words than ``width`` has its whole word sequence as its
+    one shingle; a null, empty or blank text has none.
+    """
+    for _, data, bounds in text_chunks(texts):
+        if len(data):
+            yield from _sets(data, bounds, width)
+        else:
+            yield from (np.zeros(0, dtype=np.uint64) for _ in bounds[1:])
