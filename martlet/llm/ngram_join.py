@@ -6,10 +6,9 @@ threshold; the join is exact and returns the components that links form.
 1. Each document's shingle set is reduced to an id, so exact copies are one set
    from here on.
 2. Every set emits keys that it is certain to share with any similar set
-   (``overlap_keys``). Sets with a common key are candidates, and components of
-   candidates bound where links can be. Keys are combined within a batch before
-   they are shuffled, so a key that a third of all documents have still sends
-   only one row per batch.
+   (``overlap_keys``). As these are its rarest shingles, passages that many
+   documents share don't bring unrelated ones together. Sets with a common key are
+   candidates, and components of candidates bound where links can be.
 3. The sets of candidate components go to tasks of bounded size, where signature
    trees find the links (``signature_tree``). A component that is too large for
    one task is split into blocks that share one pivot set. What isn't connected
@@ -71,7 +70,7 @@ def shingle_stats(docs: DataFrame, width: int) -> DataFrame:
 
 
 def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of set ids that connect all sets with a common key."""
+    """Pairs of set ids that connect all sets with a common key and similar sizes."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,28 +78,24 @@ def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for members in shingle_sets(batch.column(0), width):
                 if len(members) and (own := _set_id(members)) not in seen:
                     seen.add(own)
-                    found.append(overlap_keys(members, percent))
-                    owners.append(own)
-            if not found:
-                continue
-            sets = np.repeat(np.array(owners, dtype=np.int64), [len(k) for k in found])
-            every = np.concatenate(found)
-            distinct, first, which = np.unique(every, return_index=True, return_inverse=True)
-            # Sets that share a key within the batch: one key of their own per pair.
-            pairs = np.stack([sets[first][which], sets], axis=1)
-            pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
-            own_keys = mix(mix(pairs[:, 0].astype(np.uint64)) + pairs[:, 1].astype(np.uint64))
-            yield pa.record_batch(
-                [
-                    pa.array(np.concatenate([distinct, own_keys, own_keys]).view(np.int64)),
-                    pa.array(np.concatenate([sets[first], pairs[:, 0], pairs[:, 1]])),
-                ],
-                names=["key", "set_id"],
-            )
-
-    rows = docs.select("text").mapInArrow(keys, "key long, set_id long")
-    smallest = F.first("set_id").over(Window.partitionBy("key").orderBy("set_id"))
-    return rows.select(smallest.alias("a"), F.col("set_id").alias("b")).where("a != b").distinct()
+                    for part in overlap_keys(members, percent):
+                        found.append(part)
+                        owners.append((own, len(members), part.spare, part.short))
+            if found:
+                columns = [np.repeat(np.array(c), [len(part.keys) for part in found]) for c in zip(*owners)]
+                every = np.concatenate([part.keys for part in found]).view(np.int64)
+                yield pa.record_batch([every, *columns], names=["key", "set_id", "size", "spare", "short"])
+
+    rows = docs.select("text").mapInArrow(keys, "key long, set_id long, size long, spare long, short boolean")
+    same_key = Window.partitionBy("key")
+    shared = rows.select("*", F.count("*").over(same_key).alias("frequency"), (F.min("set_id").over(same_key) != F.max("set_id").over(same_key)).alias("met"))
+    # Keys that no other set has are the rarest of all, so the spare ones are among the rest.
+    place = F.dense_rank().over(Window.partitionBy("set_id", "short").orderBy(F.desc("frequency"), "key"))
+    kept = shared.where("met").withColumn("place", place).where("place > spare")
+    by_size = same_key.orderBy("size", "set_id")
+    # Whatever lies between two similar sizes is similar to its neighbours.
+    pairs = kept.select(F.lag("set_id").over(by_size).alias("a"), F.col("set_id").alias("b"), F.lag("size").over(by_size).alias("smaller"), "size")
+    return pairs.where(f"a != b AND 100 * smaller >= {percent} * size").select("a", "b").distinct()
 
 
 def _with_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:

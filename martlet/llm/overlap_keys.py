@@ -1,82 +1,57 @@
 """Keys that two similar sets are certain to share.
 
-Sets of 64-bit hashes are grouped into classes by size, so that two sets with
-a Jaccard similarity of at least ``percent`` lie in one class or in
-neighbouring ones. For each pair of neighbouring classes there is a largest
-number D of members in which two such sets can differ. The hash range is cut
-into more than D equal parts; a member touches one part, so at least one part
-has the same content in both sets, and the hash of that content is a key that
-both have. Nothing is left to chance: sets without a common key are not similar.
-
-Two empty parts also agree. Each scheme has spare parts, so that a set with
-few empty parts is still sure of a common part with content; a set with as
-many empty parts as there are spares (which is rare) also gets keys for its
-empty parts.
+Put all members of all sets in one common order. If two sets have a Jaccard
+similarity of at least ``percent``, so few of their members differ that the first
+few members of both, in that order, have one in common. With rare members first,
+unrelated sets hardly ever do.
+
+How rare a member is shows only when all sets have met, so each set hands in more
+than it needs: all its members below a bound on their hash. They come first in the
+order, the rare before the frequent, and the rest follow by hash. A set then takes
+back as many of its most frequent members as it had to spare. Short sets have too
+few members below the bound for that and hand in all they have, under keys that
+they share with short sets only.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
 from martlet.llm.shingles import mix
 
-_CONTENT = np.uint64(0xA0761D6478BD642F)
-_EMPTY = np.uint64(0xE7037ED1A0B428DB)
-
-
-@lru_cache(maxsize=4096)
-def _class_bounds(index: int, percent: int) -> tuple[int, int]:
-    """Smallest and largest set size of a size class."""
-    low = 1 if index == 0 else _class_bounds(index - 1, percent)[1] + 1
-    return low, low * 100 // percent
+#: Members handed in beyond those needed, in percent of a long set.
+SPARE_PERCENT = 10
+#: Largest short set. A little larger ones count as both, to meet sets of either kind.
+SHORT = 128
 
+_SHORT_KEY = np.uint64(0xA0761D6478BD642F)
 
-def size_class(size: int, percent: int) -> int:
-    """Index of the class that holds sets of ``size`` members."""
-    index = 0
-    while _class_bounds(index, percent)[1] < size:
-        index += 1
-    return index
 
+class Keys(NamedTuple):
+    """Keys of one set, of which it may take back the ``spare`` most frequent."""
 
-@lru_cache(maxsize=4096)
-def _scheme(index: int, percent: int) -> tuple[np.ndarray, int] | None:
-    """Part boundaries and number of spare parts for sets of classes ``index``
-    and ``index + 1``; None if similar sets of these sizes are always equal."""
-    largest = _class_bounds(index, percent)[1]
-    differ = (100 - percent) * (largest + largest * 100 // percent) // (100 + percent)
-    if differ == 0:
-        return None
-    spare = 2 + differ // 16
-    parts = differ + spare
-    inner = [(k << 64) // parts for k in range(1, parts)]
-    return np.array(inner, dtype=np.uint64), spare
+    keys: np.ndarray
+    spare: int
+    short: bool
 
 
-_class_of = lru_cache(maxsize=1 << 16)(size_class)
+def needed_keys(size: int, percent: int) -> int:
+    """How many first members two similar sets need, to be sure of a common one."""
+    return size - -(-percent * size // 100) + 1
 
 
-def overlap_keys(members: np.ndarray, percent: int) -> np.ndarray:
+def overlap_keys(members: np.ndarray, percent: int) -> list[Keys]:
     """Keys of one set, given as a sorted array of distinct hashes."""
-    if len(members) == 0:
-        return members
-    own = _class_of(len(members), percent)
-    running = np.zeros(len(members) + 1, dtype=np.uint64)
-    np.cumsum(mix(members ^ _CONTENT), out=running[1:])
-    found = []
-    for index in (own - 1, own) if own else (own,):
-        scheme = _scheme(index, percent)
-        if scheme is None:
-            continue
-        inner, spare = scheme
-        cuts = np.concatenate(([0], np.searchsorted(members, inner), [len(members)]))
-        content = running[cuts[1:]] - running[cuts[:-1]]
-        empty = cuts[1:] == cuts[:-1]
-        places = np.arange(len(content), dtype=np.uint64) + (np.uint64(index) << np.uint64(40))
-        keys = mix(content + mix(places))
-        found.append(keys[~empty])
-        if empty.sum() >= spare:
-            found.append(mix(places[empty] ^ _EMPTY))
-    return np.concatenate(found) if found else members[:0]
+    size = len(members)
+    if size == 0:
+        return []
+    found, needed = [], needed_keys(size, percent)
+    if percent * size <= 100 * SHORT:
+        found.append(Keys(mix(members ^ _SHORT_KEY), size - needed, True))
+    if size > SHORT:
+        bound = min(100, 100 - percent + SPARE_PERCENT) * ((1 << 64) // 100)
+        first = int(np.searchsorted(members, np.uint64(bound)))
+        found.append(Keys(members[: max(first, needed)], max(0, first - needed), False))
+    return found
