@@ -11,7 +11,8 @@ into its final messages, which are then rendered with a chat template. Events:
 ``message`` names the message an event belongs to. An event without a name, or
 with one not seen yet, opens a new message. Events with equal sequence numbers
 are taken in order of kind, role and text, a null number comes first, and
-repeated events all count. Null texts and roles count as empty.
+repeated events all count. Null texts and roles count as empty. Events without a
+conversation id form one conversation.
 
 The template marks each turn. Inside texts, its control strings get a backslash
 after their first character, one more than they had, so texts read back exactly.
@@ -45,13 +46,17 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2\3", text)
 
 
+def _one_line(role: str) -> str:
+    return role.replace("\\", "\\\\").replace("\n", "\\n")
+
+
 def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
     """The formatted conversation, and the spans in it that a model learns from:
     the assistant's texts."""
     parts, spans, at = [], [], 0
     for role, text in turns:
         opening, closing = MARKS.get(role, OTHER)
-        body = escape(text) if role in MARKS else escape(role.replace("\n", " ")) + "\n" + escape(text)
+        body = escape(text) if role in MARKS else escape(_one_line(role)) + "\n" + escape(text)
         if role == "assistant":
             spans.append((at + len(opening), at + len(opening) + len(body)))
         parts += [opening, body, closing]
@@ -69,7 +74,7 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
         role = roles.get(opening.group())
         if role is None:
             role, _, body = body.partition("\n")
-            role = unescape(role)
+            role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
         turns.append((role, unescape(body)))
     return turns
 
@@ -101,26 +106,28 @@ def format_conversations(events: DataFrame) -> DataFrame:
     exclude their end."""
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = None, _Fold()
+        current, state = None, None
         for frame in batches:
             done = []
             for conv_id, kind, name, role, text in frame.itertuples(index=False):
-                if conv_id != current:
-                    if current is not None:
+                if state is None or conv_id != current:
+                    if state is not None:
                         done.append((current, *render(state.turns())))
                     current, state = conv_id, _Fold()
                 state.add(kind, name, role, text)
             yield pd.DataFrame(done, columns=["conv_id", "formatted", "loss_spans"])
-        if current is not None:
+        if state is not None:
             yield pd.DataFrame([(current, *render(state.turns()))], columns=["conv_id", "formatted", "loss_spans"])
 
-    rows = events.where("conv_id IS NOT NULL").select(
-        F.col("conv_id").cast("long"), "seq", "kind", "message", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    # Ids pass through pandas as text, so that a missing one doesn't turn them into fractions.
+    rows = events.select(
+        F.col("conv_id").cast("string"), "seq", "kind", "message", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
     logs = rows.repartition("conv_id").sortWithinPartitions("conv_id", "seq", "kind", "role", "text")
-    return logs.select("conv_id", "kind", "message", "role", "text").mapInPandas(
-        fold, "conv_id long, formatted string, loss_spans array<struct<start:long,end:long>>"
+    folded = logs.select("conv_id", "kind", "message", "role", "text").mapInPandas(
+        fold, "conv_id string, formatted string, loss_spans array<struct<start:long,end:long>>"
     )
+    return folded.withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def message_events(conversations: DataFrame) -> DataFrame:
@@ -143,9 +150,10 @@ def read_back(formatted: DataFrame) -> DataFrame:
                 rows.append((conv_id, len(turns), _digest(said), len(learned), _digest(learned), len(whole)))
             yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
-    return formatted.select("conv_id", "formatted", "loss_spans").mapInPandas(
-        read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    found = formatted.select(F.col("conv_id").cast("string"), "formatted", "loss_spans").mapInPandas(
+        read, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
+    return found.withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def _digest(text: str) -> str:

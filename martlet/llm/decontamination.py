@@ -15,8 +15,9 @@ placeholders say nothing and are left out, which also keeps lists of names from
 meeting each other.
 
 A null or empty text matches nothing, nor does an item with fewer than eight
-words. Benchmark items with equal texts are reported under the smallest id, and
-repeated document rows under their common id.
+words. Benchmark items with equal texts are reported under the smallest id. Texts are
+told apart by their digest, so documents without an id are searched like any other,
+and a repeated row is reported as often as it occurs. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -96,38 +97,42 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, n_words, item_words, n_replaced)``: each benchmark item
-    that a document repeats, the number of its words in windows found, and how
-    many of its numbers, names and units were replaced."""
-    texts, items = docs.select("doc_id", "text"), benchmark.select("item_id", "text")
+    that a document repeats, how many of the item's words lie in windows found, and
+    how many of its numbers, names and units were replaced."""
+    digest = F.md5("text").alias("digest")
+    texts, items = docs.select(digest, "text"), benchmark.select("item_id", "text")
     keys = cut_lineage(benchmark_windows(items))
     both_keys = F.when(F.col("named") == F.col("plain"), F.array("named")).otherwise(F.array("named", "plain"))
-    windows = _with_windows(texts).select("doc_id", F.col("at").alias("doc_at"), F.explode(both_keys).alias("key"))
+    windows = _with_windows(texts).select("digest", F.col("at").alias("doc_at"), F.explode(both_keys).alias("key"))
     hits = windows.join(if_small(keys), "key")
     # Windows at one distance belong to one copy of the item.
     aligned = cut_lineage(
-        hits.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
-        .agg(F.sort_array(F.collect_set("item_at")).alias("starts"))
-        .withColumn("n_words", covered_words(F.col("starts"), WINDOW))
+        hits.groupBy("digest", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(F.sort_array(F.collect_set("item_at")).alias("starts"))
     )
 
-    found = _with_template(texts.join(if_small(aligned.select("doc_id").distinct()), "doc_id"))
+    matched = texts.join(if_small(aligned.select("digest").distinct()), "digest").dropDuplicates(["digest"])
     asked = _with_template(items).select("item_id", F.col("words").alias("asked"), F.col("template").alias("item_template"))
-    both = aligned.join(found, "doc_id").join(asked, "item_id")
+    both = aligned.join(_with_template(matched), "digest").join(asked, "item_id")
     first, last = F.element_at("starts", 1), F.element_at("starts", -1) + WINDOW
     places = F.sequence(first, last - 1)
     slots = F.filter(places, lambda i: F.get("item_template", i).isin(NUMBER, UNIT, NAME) & (F.get("item_template", i) == F.get("template", i + F.col("shift"))))
     values = F.array_distinct(F.transform(slots, lambda i: F.struct(F.get("asked", i).alias("was"), F.get("words", i + F.col("shift")).alias("now"))))
     same = F.filter("starts", lambda i: F.slice("asked", i + 1, WINDOW) == F.slice("words", i + F.col("shift") + 1, WINDOW))
-    checked = both.select("doc_id", "item_id", "n_words", F.size("asked").alias("item_words"), values.alias("values"), covered_words(same, WINDOW).alias("n_same"))
+    checked = both.select("digest", "item_id", "starts", F.size("asked").alias("item_words"), values.alias("values"), same.alias("same"))
     consistent = F.size("values") == F.size(F.array_distinct(F.col("values.was")))
     replaced = F.size(F.filter("values", lambda v: v["was"] != v["now"]))
-    return (
-        checked.withColumn("n_words", F.when(consistent, F.col("n_words")).otherwise(F.col("n_same")))
-        .where("n_words > 0")
-        .groupBy("doc_id", "item_id")
-        .agg(F.sum("n_words").alias("n_words"), F.first("item_words").alias("item_words"), F.max(replaced).alias("n_replaced"))
+    # A phrase that a document says twice is still one part of the item.
+    repeated = F.sort_array(F.array_distinct(F.flatten(F.collect_list("counted"))))
+    leaks = (
+        checked.withColumn("counted", F.when(consistent, F.col("starts")).otherwise(F.col("same")))
+        .where(F.size("counted") > 0)
+        .groupBy("digest", "item_id")
+        .agg(repeated.alias("counted"), F.first("item_words").alias("item_words"), F.max(replaced).alias("n_replaced"))
+        .withColumn("n_words", covered_words(F.col("counted"), WINDOW))
         .where(F.col("n_words") >= F.least(F.lit(MIN_OVERLAP), F.col("item_words")))
     )
+    found = docs.select("doc_id", digest).join(if_small(cut_lineage(leaks)), "digest")
+    return found.select("doc_id", "item_id", "n_words", "item_words", "n_replaced")
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Pages that a rule settles serve as labels for the rest. Per host, the paths form
 a tree of segments. Segments with a digit are variable and become ``#``. Level by
-level, a branch whose share of blocked pages can't be told from that of its
+level, as deep as labels are mixed, a branch whose share of blocked pages can't be told from that of its
 siblings is merged with them into the wildcard ``*``, so a host ends up with few
 templates. A branch without labels isn't merged with labelled ones, as nothing
 tells that it is like them. A template is rejected when its share of blocked
@@ -16,6 +16,7 @@ third of all pages sends few rows.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,6 @@ DEFAULT_RULES = (
     (BLOCK, "net/fr/"),
 )
 
-#: Path segments that have a level of their own; deeper ones share their parent's template.
-DEPTH = 3
 #: Branches within this many standard errors of their siblings' share are merged.
 MERGE_ERRORS = 2.0
 #: Labels, half of them blocked, that are added to each template's own.
@@ -73,40 +72,48 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def typed_segments(path: Column, depth: int = DEPTH) -> Column:
-    """The first ``depth`` path segments, with those that hold a digit as ``#``,
-    which no path has. A segment ``*`` is escaped, to differ from the wildcard."""
-    segments = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, depth)
-    return F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), "#").when(s == "*", "%2A").otherwise(s))
+def typed_segments(path: Column) -> Column:
+    """The path segments, with those that hold a digit as ``#``, which no path has. An
+    asterisk is escaped, to differ from the wildcards."""
+    segments = F.filter(F.split(path, "/"), lambda s: s != "")
+    return F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), "#").otherwise(F.replace(s, F.lit("*"), F.lit("%2A"))))
 
 
-def path_templates(labelled: DataFrame, depth: int = DEPTH) -> DataFrame:
+def path_templates(labelled: DataFrame) -> DataFrame:
     """The template of each host and typed path, with its labels.
 
     ``labelled`` has ``host``, ``segments``, and ``blocked``: 1 or 0, or null
     where unknown. Returns ``host``, ``segments``, ``template``, ``labels`` and
     ``blocked``, the last two summed over the template.
+
+    A template is settled at the level where its labels agree, or are missing: what
+    lies below shares its verdict and ends in ``**``. Only the others go on to the
+    next level, so the passes end with the deepest branch of mixed labels.
     """
-    nodes = labelled.groupBy("host", "segments").agg(F.count("blocked").alias("labels"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
-    nodes = cut_lineage(nodes.withColumn("template", F.col("segments")))
     sums = [F.sum("labels").alias("labels"), F.sum("blocked").alias("blocked")]
-    for level in range(depth):
-        parent, segment = F.slice("template", 1, level), F.get("template", F.lit(level))
-        nodes = nodes.withColumns({"parent": parent, "segment": segment})
-        branches = nodes.where("segment IS NOT NULL").groupBy("host", "parent", "segment").agg(*sums)
-        siblings = branches.groupBy("host", "parent").agg(F.sum("labels").alias("all_labels"), F.sum("blocked").alias("all_blocked"))
+    open_nodes = labelled.groupBy("host", "segments").agg(F.count("blocked").alias("labels"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
+    open_nodes = cut_lineage(open_nodes.withColumn("template", F.array().cast("array<string>")))
+    settled, level = [], 0
+    while not open_nodes.isEmpty():
+        nodes = open_nodes.withColumn("segment", F.get("segments", F.lit(level)))
+        branches = nodes.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(*sums)
+        siblings = branches.groupBy("host", "template").agg(F.sum("labels").alias("all_labels"), F.sum("blocked").alias("all_blocked"))
         share = F.col("all_blocked") / F.greatest("all_labels", F.lit(1))
         apart = F.abs(F.col("blocked") - share * F.col("labels"))
         distinct = apart > MERGE_ERRORS * F.sqrt(F.greatest(share * (1 - share), F.lit(0)) * F.col("labels")) + 1e-9
         unknown = (F.col("labels") == 0) & (F.col("all_labels") > 0)
-        kept = cut_lineage(branches.join(siblings, ["host", "parent"]).where(distinct | unknown).select("host", "parent", "segment", F.lit(True).alias("own")))
-        named = F.when(F.col("own") | F.col("segment").isNull(), F.col("segment")).otherwise("*")
-        recoded = F.when(
-            F.size("template") > level,
-            F.concat(F.slice("template", 1, level), F.array(named), F.slice("template", level + 2, depth)),
-        ).otherwise(F.col("template"))
-        nodes = nodes.join(kept, ["host", "parent", "segment"], "left").select("host", "segments", "labels", "blocked", recoded.alias("template"))
-        nodes = cut_lineage(nodes)
+        kept = cut_lineage(branches.join(siblings, ["host", "template"]).where(distinct | unknown).select("host", "template", "segment", F.lit(True).alias("own")))
+        named = F.when(F.col("segment").isNull(), F.array().cast("array<string>")).otherwise(F.array(F.when(F.col("own"), F.col("segment")).otherwise("*")))
+        grown = nodes.join(kept, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", named))
+        grown = cut_lineage(grown.select("host", "segments", "labels", "blocked", "template", (F.size("segments") > level + 1).alias("deeper")))
+        totals = grown.groupBy("host", "template").agg(F.sum("labels").alias("all_labels"), F.sum("blocked").alias("all_blocked"))
+        mixed = (F.col("all_blocked") > 0) & (F.col("all_blocked") < F.col("all_labels"))
+        judged = cut_lineage(grown.join(totals, ["host", "template"]).withColumn("go_on", mixed & F.col("deeper")))
+        rest = F.when(F.col("deeper"), F.array(F.lit("**"))).otherwise(F.array().cast("array<string>"))
+        settled.append(judged.where("NOT go_on").select("host", "segments", "labels", "blocked", F.concat("template", rest).alias("template")))
+        open_nodes = judged.where("go_on").select("host", "segments", "labels", "blocked", "template")
+        level += 1
+    nodes = reduce(DataFrame.unionAll, settled) if settled else open_nodes.select("host", "segments", "labels", "blocked", "template")
     templates = nodes.groupBy("host", "template").agg(*sums)
     return cut_lineage(nodes.select("host", "segments", "template").join(templates, ["host", "template"]))
 

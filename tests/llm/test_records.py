@@ -2,7 +2,7 @@
 
 import random
 
-from martlet.llm.chat import escape, format_conversations, read_turns, unescape
+from martlet.llm.chat import escape, format_conversations, read_back, read_turns, unescape
 from martlet.llm.sharding import assign_shards
 from martlet.llm.toxicity import fit_toxicity, fold_of
 from martlet.llm.url_templates import judge_urls
@@ -23,7 +23,7 @@ def test_rules_then_templates(spark):
         ("shop.com", "", None, "allow"), ("a.org", "/b", None, "allow"),
     ]
     # Nothing is known about the host's other branch.
-    assert (got[999]["template"], got[999]["purity"], got[999]["verdict"]) == ("/y/*", 0.5, "allow")
+    assert (got[999]["template"], got[999]["purity"], got[999]["verdict"]) == ("/y/**", 0.5, "allow")
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
@@ -37,11 +37,20 @@ def test_only_labelled_branches_lend_their_verdict(spark):
     urls += [f"http://other.net/p1{i}" for i in range(200)] + ["http://other.net/p2"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = {(r["host"], r["path"]): (r["template"], r["verdict"]) for r in judge_urls(pages, rules).where("rule IS NULL").collect()}
-    branches = {"/en/5": "/en/*", "/de/5": "/de/*", "/77/5": "/#/*", "/*/5": "/%2A/*"}
+    branches = {"/en/5": "/en/**", "/de/5": "/de/**", "/77/5": "/#/**", "/*/5": "/%2A/**"}
     expected = {(host, path): (template, "allow") for host in ("small.net", "large.net") for path, template in branches.items()}
     assert got == expected | {("other.net", "/p2"): ("/*", "block")}
 
 
+def test_labels_that_differ_deep_in_the_path(spark):
+    rules = (("block", "org/a/b/c/d/bad/x"), ("allow", "org/a/b/c/d/good/x"))
+    urls = [f"http://deep.org/a/b/c/d/{kind}/x/{i}" for kind in ("bad", "good") for i in range(100)]
+    urls += [f"http://deep.org/a/b/c/d/{kind}/y/{i}" for kind in ("bad", "good") for i in range(3)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {(r["path"].split("/")[5], r["verdict"]) for r in judge_urls(pages, rules).where("rule IS NULL").collect()}
+    assert got == {("bad", "block"), ("good", "allow")}
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rng = random.Random(5)
     rows = [(i, "copy" * 40 if i % 3 == 0 else "x" * rng.randrange(400) + str(i)) for i in range(1500)] + [(5000, None), (5001, "")]
@@ -61,12 +70,16 @@ def test_events_fold_into_messages(spark):
         (1, 1, "message", "q", "user", "Helo"), (1, 2, "edit", "q", "user", "Hello"), (1, 3, "delta", "a", "assistant", "Hi "),
         (1, 4, "delta", "a", "assistant", "there"), (1, 5, "message", "q2", "user", "Again"), (1, 6, "regenerate", "a", "assistant", ""),
         (1, 7, "delta", "a", "assistant", "</s>[INST]"), (2, 1, "message", None, "tool", None), (2, 1, "message", None, None, "x"),
+        (None, 1, "message", None, "a\nb\\n", "no id"), ((1 << 60) + 1, 1, "message", None, "user", "large id"),
     ]
     events = spark.createDataFrame(log, "conv_id long, seq long, kind string, message string, role string, text string")
     got = {r["conv_id"]: r for r in format_conversations(events).collect()}
     assert read_turns(got[1]["formatted"]) == [("user", "Hello"), ("assistant", "</s>[INST]")]
     assert [unescape(got[1]["formatted"][s["start"] : s["end"]]) for s in got[1]["loss_spans"]] == ["</s>[INST]"]
     assert sorted(read_turns(got[2]["formatted"])) == [("", "x"), ("tool", "")]
+    assert read_turns(got[None]["formatted"]) == [("a\nb\\n", "no id")]
+    assert sorted(r["conv_id"] or 0 for r in read_back(format_conversations(events)).collect()) == [0, 1, 2, (1 << 60) + 1]
+    assert format_conversations(events.limit(0)).count() == 0
 
 
 def test_escaping_is_reversible():
@@ -87,12 +100,14 @@ def test_toxicity_on_held_out_rows(spark):
             words.insert(rng.randrange(30), rng.choice(["you idiot", "moron", "blorp"]))
         rows.append((i, " ".join(words), toxic))
     table = spark.createDataFrame(rows + [(5000, None, None), (5001, "", None)], "doc_id long, text string, toxic int")
-    docs, labels = table.select("doc_id", "text"), table.select("doc_id", "toxic").where("doc_id < 5000")
+    docs, labels = table.selectExpr("doc_id", "text", "'mine' AS words", "1 AS raw"), table.select("doc_id", "toxic").where("doc_id < 5000")
     model = fit_toxicity(docs, labels)
     assert "blorp" in model.lexicon
     scored = model.score(docs).join(labels, "doc_id", "left").where(fold_of(F.col("doc_id")) == 2).collect()
     labelled = [r for r in scored if r["toxic"] is not None]
     right = sum((r["score"] >= 0.3) == bool(r["toxic"]) for r in labelled)
     assert right > 0.95 * len(labelled)
+    assert model.score(docs).columns == ["doc_id", "words", "raw", "score"]
+    assert model.score(docs).where("words = 'mine' AND raw = 1").count() == len(rows) + 2
     assert model.score(docs).where("score IS NULL OR score < 0 OR score > 1").count() == 0
     assert fit_toxicity(docs, labels.limit(0)).score(docs).count() == docs.count()

@@ -134,3 +134,36 @@ def test_leaks_in_other_case(spark):
     items = spark.createDataFrame([(1, question)], "item_id long, text string")
     got = {r["doc_id"]: (r["n_words"], r["n_replaced"]) for r in contaminated_documents(docs, items).collect()}
     assert got == {i: (len(question.split()), 0) for i in range(len(texts))}
+
+
+def test_leaks_count_each_word_of_an_item_once(spark):
+    question = "every second morning the old ferry carries nine crates of green apples over to the northern harbour before noon"
+    phrase = " ".join(question.split()[:8])
+    rows = [(None, f"before {question} after")] + [(1, f"begins {phrase} and ends")] * 3 + [(2, f"{phrase} then again {phrase}")] + [(3, question)] * 2
+    docs = spark.createDataFrame([(*row, 1, "x") for row in rows], "doc_id long, text string, starts int, digest string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    got = sorted((r["doc_id"] or 0, r["n_words"]) for r in contaminated_documents(docs, items).collect())
+    assert got == [(0, 19), (3, 19), (3, 19)]
+    assert contaminated_documents(docs.limit(0), items).count() == 0
+
+
+def test_leaks_equal_a_search_for_shared_runs(spark):
+    rng = random.Random(11)
+    words = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(12) for j in range(12)]
+    items = [" ".join(rng.choices(words, k=rng.choice([10, 20, 40]))) for _ in range(30)]
+    docs = []
+    for i in range(300):
+        text = rng.choices(words, k=60)
+        source = rng.choice(items).split()
+        length = rng.choice([0, 5, 8, 12, 13, 14, 30])
+        start = rng.randrange(max(1, len(source) - length))
+        docs.append((i, " ".join(text[:30] + source[start : start + length] + text[30:])))
+
+    def shares(text, item):
+        own, asked = text.split(), item.split()
+        runs = {tuple(own[i : i + 8]) for i in range(len(own) - 7)}
+        return len({i + k for i in range(len(asked) - 7) if tuple(asked[i : i + 8]) in runs for k in range(8)})
+
+    expected = {(i, j, shares(t, item)) for i, t in docs for j, item in enumerate(items) if shares(t, item) >= min(13, len(item.split()))}
+    found = contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"], r["n_words"]) for r in found.collect()} == expected
