@@ -42,7 +42,7 @@ WITHIN_PERCENT = 50
 #: Bits of the map that tells tasks which phrases to grow.
 MAP_BITS = 1 << 26
 #: Words that a task counts at once, about.
-TASK_WORDS = 3_000_000
+TASK_WORDS = 1_000_000
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -70,8 +70,8 @@ class _Texts:
         self.words += len(first)
         self.pieces += len(data) + len(bounds)
 
-    def columns(self) -> list[np.ndarray]:
-        return [np.concatenate(part) for part in zip(*self.parts)]
+    def columns(self, count: int) -> list[np.ndarray]:
+        return [np.concatenate([part[k] for part in self.parts]) for k in range(count)]
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Texts, pa.Array]]:
@@ -110,7 +110,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, names in _batches(batches):
-            hashes, _, language, source, first, last = texts.columns()
+            hashes, _, language, source, first, last = texts.columns(6)
             _, at, n = np.unique(hashes + mix(language.astype(np.uint64)), return_index=True, return_counts=True)
             spelled = [texts.sources[s][a:b].tobytes().lower() for s, a, b in zip(source[at].tolist(), first[at].tolist(), last[at].tolist())]
             present, total = np.unique(language, return_counts=True)
@@ -135,7 +135,7 @@ def phrase_counts(docs: DataFrame, size: int, bits: np.ndarray) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, names in _batches(batches):
-            hashes, piece, language, *_ = texts.columns()
+            hashes, piece, language = texts.columns(3)
             if size == 2:
                 known = _in_map(bits, hashes)
                 wanted = known[:-1] & known[1:]
