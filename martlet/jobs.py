@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.config import MART_TABLE, MartConfig
 from martlet.operators import analysis, audits, clustering, customers, marketplace, orders, payments, propensity, reports
 from martlet.plans import adhoc, snapshot
-from martlet.schemas import MART
+from martlet.schemas import MART, SOURCE_SCHEMAS
 from martlet.sources.csv import read_csv_text, read_csv_typed, write_csv
 from martlet.sources.envelope import tables_to_envelope
-from martlet.sources.store import dataset_root, read_stored, write_table
+from martlet.sources.store import dataset_root, input_fingerprint, read_stored, stored_or_built, write_table
 from martlet.sources.tables import read_sources
 
 KEEP_NULLS = MartConfig(fill_missing=False)
@@ -29,13 +29,20 @@ def workspace(spark: SparkSession, source_dir: str) -> adhoc.Workspace:
 
 
 def _stored_mart(
-    spark: SparkSession, source_dir: str, config: MartConfig = MartConfig(), name: str | None = None
+    spark: SparkSession, source_dir: str, config: MartConfig = MartConfig(), name: str | None = None, anew: bool = False
 ) -> DataFrame:
-    """Build the feature table with ``config``, store it under ``name`` (the
-    feature table's own name by default) and return the stored table."""
-    ws = workspace(spark, source_dir)
-    mart = customers.customer_mart(read_sources(spark, source_dir), config)
-    return adhoc.store_mart(spark, mart, ws.table(name))
+    """The feature table built with ``config`` and stored under ``name`` (its own
+    name by default). Unless it is wanted ``anew``, it is built only if no stored
+    version comes from the source files and settings as they are now."""
+    paths = [f"{source_dir.rstrip('/')}/{table}.parquet" for table in SOURCE_SCHEMAS]
+    return stored_or_built(
+        spark,
+        workspace(spark, source_dir).table(name),
+        input_fingerprint(spark, paths, (config, MART.simpleString())),
+        lambda: customers.customer_mart(read_sources(spark, source_dir), config),
+        MART,
+        anew,
+    )
 
 
 def _stored_keep_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,9 +118,8 @@ def user_transfer_flag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # The feature table.
 def customer_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the feature table, store it as product_user_features (replacing
-    the previous version) and return the stored table."""
-    return _stored_mart(spark, source_dir)
+    """Build the feature table anew, store it and return the stored table."""
+    return _stored_mart(spark, source_dir, anew=True)
 
 
 def customer_mart_keep_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,7 +166,7 @@ def mart_csv_read(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reports on the stored feature table, each also exported as CSV.
 def _report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return adhoc.stored_report(spark, name, read_sources(spark, source_dir), workspace(spark, source_dir))
+    return adhoc.exported_report(name, _stored_mart(spark, source_dir), workspace(spark, source_dir))
 
 
 def frequency_segments(spark: SparkSession, source_dir: str) -> DataFrame:

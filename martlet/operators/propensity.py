@@ -134,19 +134,21 @@ def order_history_features(sources: SourceTables, config: MartConfig = MartConfi
 def _with_earlier_orders(orders: DataFrame) -> DataFrame:
     """Adds the number of the customer's strictly earlier orders, and how many of
     them were cancelled. Months are summed first, and only orders of one month are
-    ordered together, so a very large account is spread over its months."""
+    ordered together, so a very large account is spread over its months. An order
+    without a customer or purchase time has no earlier ones, and is none."""
     orders = orders.withColumn("month", F.date_trunc("month", "order_purchase_ts"))
-    months = orders.groupBy("user_id", "month").agg(F.count(F.lit(1)).alias("n"), F.sum("cancelled").alias("c"))
+    placed = F.col("user_id").isNotNull() & F.col("month").isNotNull()
+    months = orders.where(placed).groupBy("user_id", "month").agg(F.count(F.lit(1)).alias("n"), F.sum("cancelled").alias("c"))
     before = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     months = months.select("user_id", "month", F.sum("n").over(before).alias("n"), F.sum("c").over(before).alias("c"))
     micros = F.unix_micros(F.col("order_purchase_ts").cast("timestamp"))
     within = Window.partitionBy("user_id", "month").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
     here = orders.withColumns({"here": F.count(F.lit(1)).over(within), "here_cancelled": F.sum("cancelled").over(within)})
     zero = F.lit(0)
-    return here.join(months, ["user_id", "month"]).withColumns(
+    return here.join(months, ["user_id", "month"], "left").withColumns(
         {
-            "earlier_orders": F.col("here") + F.coalesce("n", zero),
-            "earlier_cancels": F.coalesce("here_cancelled", zero) + F.coalesce("c", zero),
+            "earlier_orders": F.when(placed, F.col("here") + F.coalesce("n", zero)).otherwise(0),
+            "earlier_cancels": F.when(placed, F.coalesce("here_cancelled", zero) + F.coalesce("c", zero)).otherwise(0),
         }
     )
 

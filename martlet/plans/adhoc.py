@@ -40,18 +40,13 @@ class AdhocSettings:
     reports: ReportConfig = field(default_factory=ReportConfig)
 
 
-def store_mart(spark: SparkSession, mart: DataFrame, location: str) -> DataFrame:
-    """Write the feature table to ``location`` (replacing it) and return the
-    stored table, read back with its declared schema."""
-    write_table(mart, location)
-    return read_stored(spark, location, MART)
-
-
 def build_and_store_mart(
     spark: SparkSession, sources: SourceTables, workspace: Workspace, config: MartConfig = MartConfig()
 ) -> DataFrame:
-    """Build the feature table and store it as the workspace's mart table."""
-    return store_mart(spark, customer_mart(sources, config), workspace.table())
+    """Build the feature table, store it as the workspace's mart table, and return
+    it read back with its declared schema."""
+    write_table(customer_mart(sources, config), workspace.table())
+    return read_stored(spark, workspace.table(), MART)
 
 
 def run_report(name: str, mart: DataFrame, config: ReportConfig = ReportConfig()) -> DataFrame:
@@ -73,17 +68,9 @@ def export_report(df: DataFrame, path: str) -> None:
     write_csv(df, path, single_file=True)
 
 
-def stored_report(
-    spark: SparkSession,
-    name: str,
-    sources: SourceTables,
-    workspace: Workspace,
-    settings: AdhocSettings = AdhocSettings(),
-) -> DataFrame:
-    """Build and store the feature table, run report ``name`` on the stored
-    table, export it as CSV, and return the report."""
-    mart = build_and_store_mart(spark, sources, workspace, settings.mart)
-    report = run_report(name, mart, settings.reports)
+def exported_report(name: str, mart: DataFrame, workspace: Workspace, config: ReportConfig = ReportConfig()) -> DataFrame:
+    """Run report ``name`` on a stored feature table, export it as CSV, and return it."""
+    report = run_report(name, mart, config)
     export_report(report, workspace.report(name))
     return report
 

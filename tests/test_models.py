@@ -2,6 +2,7 @@
 chance on held-out rows."""
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,3 +101,13 @@ def test_later_orders_leave_earlier_features_alone(spark):
     before, after = features(placed[:3]), features(placed)
     assert all(after[order] == row for order, row in before.items())
     assert [(after[o]["earlier_orders"], after[o]["earlier_cancels"]) for o in ("o1", "o2", "o3", "o4")] == [(0, 0), (1, 0), (2, 1), (3, 1)]
+
+
+def test_orders_without_purchase_time_keep_their_row(spark, edge_sources):
+    times = F.when(~F.col("order_id").isin("o2", "o6"), F.col("order_purchase_ts")).alias("order_purchase_ts")
+    orders = edge_sources.orders.select(*[times if c == "order_purchase_ts" else c for c in edge_sources.orders.columns])
+    rows = propensity.order_history_features(replace(edge_sources, orders=orders)).collect()
+    earlier = {r["order_id"]: (r["earlier_orders"], r["earlier_cancels"]) for r in rows}
+    # u1 bought o1 and o3, u2 cancelled o4 and then o5; o2 and o6 have no time.
+    expected = dict.fromkeys(["o1", "o2", "o4", "o6", "o7", "o8", "o9", "o10"], (0, 0))
+    assert earlier == expected | {"o3": (1, 0), "o5": (1, 1)}

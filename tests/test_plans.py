@@ -2,10 +2,13 @@
 has no cartesian product, scans each source once in its main branch, and the
 year filter of the cohort report reaches the Parquet scan."""
 
+import shutil
+
 import pytest
 
 from martlet.config import MartConfig
 from martlet.operators import analysis, customers, reports
+from martlet.schemas import SOURCE_SCHEMAS
 from martlet.sources.store import read_stored, shared_root, write_table
 from martlet.sources.tables import read_sources
 
@@ -74,3 +77,28 @@ def test_report_jobs_can_be_collected_after_each_other(spark, data_dir):
     regions = jobs.region_stats(spark, f"{data_dir}/sf0.001")
     bands = jobs.frequency_segments(spark, f"{data_dir}/sf0.001")
     assert sum(r["total_users"] for r in regions.collect()) == sum(r["total_users"] for r in bands.collect()) > 0
+
+
+def test_reports_build_the_feature_table_only_if_files_or_settings_changed(spark, data_dir, tmp_path, monkeypatch):
+    from martlet import jobs
+
+    folder, builds, build = tmp_path / "shop", [], customers.customer_mart
+    folder.mkdir()
+    for name in SOURCE_SCHEMAS:
+        shutil.copy(f"{data_dir}/sf0.001/{name}.parquet", folder / f"{name}.parquet")
+    monkeypatch.setattr(customers, "customer_mart", lambda *args: builds.append(args) or build(*args))
+
+    first = jobs.region_stats(spark, str(folder)).collect()
+    jobs.top_customers(spark, str(folder)).collect()
+    assert len(builds) == 1
+    jobs.region_stats_keep_nulls(spark, str(folder)).collect()
+    assert len(builds) == 2
+    jobs.customer_mart_build(spark, str(folder)).count()
+    assert len(builds) == 3
+
+    orders = read_sources(spark, f"{data_dir}/sf0.001").orders
+    (folder / "shop_orders.parquet").unlink()
+    orders.limit(100).write.parquet(f"{folder}/shop_orders.parquet")
+    later = jobs.region_stats(spark, str(folder)).collect()
+    assert len(builds) == 4
+    assert sum(r["total_orders"] for r in later) < sum(r["total_orders"] for r in first)

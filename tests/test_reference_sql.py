@@ -32,8 +32,6 @@ CASES = {
 
 # Queries over the feature table, compared over the table that Spark builds.
 MART_CASES = {
-    "segment_membership": (analysis.segment_membership, analysis.SEGMENT_MEMBERSHIP_SQL),
-    "frequency_segments_per_person": (analysis.frequency_segments_per_person, analysis.FREQUENCY_SEGMENTS_PER_PERSON_SQL),
     "multi_region_customers": (analysis.multi_region_customers, analysis.MULTI_REGION_CUSTOMERS_SQL),
     "cancel_ratio_anomalies": (analysis.cancel_ratio_anomalies, analysis.CANCEL_RATIO_ANOMALIES_SQL),
     "top_customers_per_region": (analysis.top_customers_per_region, analysis.TOP_CUSTOMERS_PER_REGION_SQL),

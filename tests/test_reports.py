@@ -189,3 +189,8 @@ def test_merged_region_spellings_and_retention(spark):
     assert [(r["user_id"], r["region"], r["total_orders"]) for r in mart] == [("u1", "север юг", 2)]
     kept = sorted((r["month_offset"], r["active_pairs"], r["cohort_size"]) for r in analysis.cohort_retention(sources).collect())
     assert kept == [(0, 1, 1), (2, 1, 1)]
+
+
+def test_segment_membership(mart):
+    got = {(r["user_id"], r["region"]): (r["segment"], r["total_orders"]) for r in analysis.segment_membership(mart).collect()}
+    assert got == {("u1", "A"): (TWO_FIVE, 2), ("u1", "B"): (ONE, 1), ("u2", "A"): (ONE, 1), ("u4", "C"): (ONE, 1)}
