@@ -40,9 +40,9 @@ LIMIT = 2000
 #: A phrase is dropped if a longer one accounts for this much of its occurrences.
 WITHIN_PERCENT = 50
 #: Bits of the map that tells tasks which phrases to grow.
-MAP_BITS = 1 << 26
+MAP_BITS = 1 << 25
 #: Words that a task counts at once, about.
-TASK_WORDS = 1_000_000
+TASK_WORDS = 200_000
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True

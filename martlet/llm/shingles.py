@@ -99,7 +99,9 @@ def _sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarr
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The bytes of consecutive texts, about ``CHUNK_BYTES`` at once, with the number
     of the first text and the bounds between them. A null text counts as empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_string())
+    if texts.null_count:
+        texts = texts.fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, dtype=np.uint8) if buffer else np.zeros(0, dtype=np.uint8)
