@@ -15,7 +15,7 @@ below can't change the result, which is the same as counting everything.
 Each step is one pass over the texts. Tasks count phrases before they are shuffled,
 so a very common one costs no more than others. What may be grown is told to the
 tasks as a bit map of fixed size; phrases that slip through it are only counted in
-vain. Words are told apart by 64-bit hashes.
+vain. Words are told apart by 64-bit hashes, which also depend on the language.
 
 A null language is ``und``; a null or empty text has no words. Repeated rows all
 count, other columns are ignored, and an empty table gives an empty result.
@@ -23,6 +23,7 @@ count, other columns are ignored, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -59,13 +60,13 @@ class _Texts:
         self.sources: list[np.ndarray] = []
         self.words = self.pieces = 0
 
-    def add(self, data: np.ndarray, bounds: np.ndarray, languages: np.ndarray) -> None:
+    def add(self, data: np.ndarray, bounds: np.ndarray, languages: np.ndarray, salts: np.ndarray) -> None:
         hashes, first, last = word_hashes(data, bounds, _BLANK)
         text = np.searchsorted(bounds, first, side="right") - 1
         # Rises with every break and every new text.
         piece = np.cumsum(_BREAK[data], dtype=np.int64)[first] + text + self.pieces
         source = np.full(len(first), len(self.sources), dtype=np.int32)
-        self.parts.append((hashes, piece, languages[text], source, first.astype(np.int32), last.astype(np.int32)))
+        self.parts.append((hashes + salts[languages[text]], piece, languages[text], source, first.astype(np.int32), last.astype(np.int32)))
         self.sources.append(data)
         self.words += len(first)
         self.pieces += len(data) + len(bounds)
@@ -79,9 +80,11 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Texts, pa.Arr
     for batch in batches:
         names = batch.column("lang").fill_null("und").dictionary_encode()
         languages, found = names.indices.to_numpy(), _Texts()
+        digests = [hashlib.sha256(name.encode()).digest() for name in names.dictionary.to_pylist()]
+        salts = np.array([int.from_bytes(digest[:8], "little") for digest in digests], dtype=np.uint64)
         for row, data, bounds in text_chunks(batch.column("text")):
             if len(data):
-                found.add(data, bounds, languages[row : row + len(bounds) - 1])
+                found.add(data, bounds, languages[row : row + len(bounds) - 1], salts)
             if found.words >= TASK_WORDS:
                 yield found, names.dictionary
                 found = _Texts()
@@ -111,7 +114,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, names in _batches(batches):
             hashes, _, language, source, first, last = texts.columns(6)
-            _, at, n = np.unique(hashes + mix(language.astype(np.uint64)), return_index=True, return_counts=True)
+            _, at, n = np.unique(hashes, return_index=True, return_counts=True)
             spelled = [texts.sources[s][a:b].tobytes().lower() for s, a, b in zip(source[at].tolist(), first[at].tolist(), last[at].tolist())]
             present, total = np.unique(language, return_counts=True)
             yield pa.record_batch(
@@ -129,13 +132,13 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def phrase_counts(docs: DataFrame, size: int, bits: np.ndarray) -> DataFrame:
-    """``(lang, w1, ..., n)`` for phrases of ``size`` words, two or three, that ``bits``
+    """``(w1, ..., n)`` for phrases of ``size`` words, two or three, that ``bits``
     lets grow: from two frequent words, or from a beginning or end that matters."""
     names_of = [f"w{k + 1}" for k in range(size)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, names in _batches(batches):
-            hashes, piece, language = texts.columns(3)
+        for texts, _ in _batches(batches):
+            hashes, piece = texts.columns(2)
             if size == 2:
                 known = _in_map(bits, hashes)
                 wanted = known[:-1] & known[1:]
@@ -146,16 +149,15 @@ def phrase_counts(docs: DataFrame, size: int, bits: np.ndarray) -> DataFrame:
                 wanted = begins[:-1] | ends[1:]
             start = np.flatnonzero(wanted & (piece[: 1 - size] == piece[size - 1 :]))
             words = [hashes[start + k] for k in range(size)]
-            key = mix(language[start].astype(np.uint64))
-            for word in words:
-                key = mix(key ^ word)
+            key = words[0]
+            for word in words[1:]:
+                key = mix(key) ^ word
             _, at, n = np.unique(key, return_index=True, return_counts=True)
-            columns = [names.take(pa.array(language[start][at])), *[pa.array(w[at].view(np.int64)) for w in words], pa.array(n)]
-            yield pa.record_batch(columns, names=["lang", *names_of, "n"])
+            yield pa.record_batch([*[pa.array(w[at].view(np.int64)) for w in words], pa.array(n)], names=[*names_of, "n"])
 
     fields = ", ".join(f"{name} long" for name in names_of)
-    counted = docs.select("lang", "text").mapInArrow(count, f"lang string, {fields}, n long")
-    return counted.groupBy("lang", *names_of).agg(F.sum("n").alias("n"))
+    counted = docs.select("lang", "text").mapInArrow(count, f"{fields}, n long")
+    return counted.groupBy(*names_of).agg(F.sum("n").alias("n"))
 
 
 def _score(a: str, left: str, right: str) -> Column:
@@ -167,18 +169,17 @@ def _score(a: str, left: str, right: str) -> Column:
 def _named(counts: DataFrame, places: tuple[int, ...], count: str) -> DataFrame:
     """``counts`` with its words renamed to those at ``places`` of a longer phrase."""
     columns = [F.col(f"w{k}").alias(f"w{place}") for k, place in enumerate(places, 1)]
-    return counts.select("lang", *columns, F.col("n").alias(count))
+    return counts.select(*columns, F.col("n").alias(count))
 
 
 def _scored_pairs(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    parts = [_named(words, (1,), "l"), _named(words, (2,), "r")]
-    joined = pairs.join(parts[0], ["lang", "w1"]).join(parts[1], ["lang", "w2"])
+    joined = pairs.join(words.select("lang", "w1", F.col("n").alias("l")), "w1").join(_named(words, (2,), "r"), "w2")
     return joined.select("lang", "w1", "w2", F.col("n").alias("a"), "l", "r", _score("n", "l", "r").alias("score"))
 
 
 def _scored_triples(triples: DataFrame, pairs: DataFrame, words: DataFrame) -> DataFrame:
-    joined = triples.join(_named(words, (1,), "l1"), ["lang", "w1"]).join(_named(pairs, (2, 3), "r1"), ["lang", "w2", "w3"])
-    joined = joined.join(_named(pairs, (1, 2), "l2"), ["lang", "w1", "w2"]).join(_named(words, (3,), "r2"), ["lang", "w3"])
+    joined = triples.join(words.select("lang", "w1", F.col("n").alias("l1")), "w1").join(_named(pairs, (2, 3), "r1"), ["w2", "w3"])
+    joined = joined.join(_named(pairs, (1, 2), "l2"), ["w1", "w2"]).join(_named(words, (3,), "r2"), "w3")
     cuts = [F.struct(_score("n", f"l{k}", f"r{k}").alias("score"), F.lit(k).alias("k"), F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r")) for k in (1, 2)]
     return joined.select("lang", "w1", "w2", "w3", F.col("n").alias("a"), F.least(*cuts).alias("cut")).select("lang", "w1", "w2", "w3", "a", "cut.l", "cut.r", "cut.score")
 
@@ -220,9 +221,9 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, limit: int = LIMIT
         triples = phrase_counts(docs, 3, _bit_map(begins.unionAll(ends))).where(F.col("n") >= min_count)
         triples = cut_lineage(_scored_triples(triples, pairs, words))
 
-        around = [triples.select("lang", F.col(a).alias("w1"), F.col(b).alias("w2"), F.col("a").alias("longer")) for a, b in (("w1", "w2"), ("w2", "w3"))]
-        longest = reduce(DataFrame.unionAll, around).groupBy("lang", "w1", "w2").agg(F.max("longer").alias("longer"))
-        free = kept.join(longest, ["lang", "w1", "w2"], "left").where(F.expr(f"longer IS NULL OR 100 * longer < {within_percent} * a"))
+        around = [triples.select(F.col(a).alias("w1"), F.col(b).alias("w2"), F.col("a").alias("longer")) for a, b in (("w1", "w2"), ("w2", "w3"))]
+        longest = reduce(DataFrame.unionAll, around).groupBy("w1", "w2").agg(F.max("longer").alias("longer"))
+        free = kept.join(longest, ["w1", "w2"], "left").where(F.expr(f"longer IS NULL OR 100 * longer < {within_percent} * a"))
         columns = ["lang", "w1", "w2", "w3", "a", "l", "r", "score"]
         found = free.withColumn("w3", F.lit(None).cast("long")).select(columns).unionAll(
             triples.join(if_small(floors), "lang").where("score >= floor").select(columns)
@@ -236,7 +237,7 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, limit: int = LIMIT
 
     spelled = found
     for place in (1, 2, 3):
-        spelled = spelled.join(words.select("lang", F.col("w1").alias(f"w{place}"), F.col("word").alias(f"word{place}")), ["lang", f"w{place}"], "left")
+        spelled = spelled.join(words.select(F.col("w1").alias(f"w{place}"), F.col("word").alias(f"word{place}")), f"w{place}", "left")
     phrases = spelled.select("lang", F.concat_ws(" ", "word1", "word2", "word3").alias("phrase"), "a", "l", "r", "score")
     first = _first_per_language(phrases, limit).join(if_small(totals), "lang")
     return first.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
