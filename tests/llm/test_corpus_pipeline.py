@@ -23,7 +23,7 @@ def test_repeated_rows_and_rows_without_id(spark):
     symbols = " | ".join(f"Item{i}%%%" for i in range(200))
     rows = [(1, first)] * 20 + [(2, second), (None, second), (None, third), (None, third), (None, symbols), (None, None)]
     docs = spark.createDataFrame([(i, t, "en") for i, t in rows], DOCS)
-    natural = keep_natural_texts(spark, docs, "").localCheckpoint()
+    natural = keep_natural_texts(spark, docs, "").cache()
     assert sorted(r["text"] for r in natural.collect()) == sorted([first] * 20 + [second] * 2 + [third] * 2)
     kept = sorted((r["doc_id"], r["text"]) for r in keep_one_of_each(spark, natural, "").collect())
     assert kept[:2] == [(1, first), (2, second)]
