@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.config import MART_TABLE, MartConfig
-from martlet.operators import analysis, audits, clustering, customers, marketplace, orders, payments, propensity, reports
+from martlet.operators import analysis, audits, clustering, customers, history, marketplace, orders, payments, propensity, reports
 from martlet.plans import adhoc, snapshot
 from martlet.schemas import MART, SOURCE_SCHEMAS
 from martlet.sources.csv import read_csv_text, read_csv_typed, write_csv
@@ -312,6 +312,11 @@ def cancel_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return propensity.cancel_propensity_model(read_sources(spark, source_dir))
 
 
+def order_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known about the customer when each order was placed."""
+    return history.order_customer_history(read_sources(spark, source_dir))
+
+
 # Scans and CSV files.
 def source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five source tables scanned with their declared types, as one
