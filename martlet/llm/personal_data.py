@@ -5,7 +5,7 @@ patterns with exact checks. Looser patterns add candidates, such as spelled-out
 addresses and phone numbers without a country code. Four labelers vote on every
 candidate, with yes, no or no opinion:
 
-- shape: does it pass the exact pattern's further checks, such as a card's check digit?
+- shape: is it built as such data must be, as with a card's check digit?
 - gazetteer: does it have a known ending, prefix or range?
 - context: do the words before it announce this kind of data, or something else?
 - grouping: are its parts of the usual lengths?
@@ -18,11 +18,13 @@ always stay.
 All of it runs as built-in SQL functions on each row. Only the counts of vote
 patterns reach the driver, at most 81 for each kind. Positions count code points
 and exclude the end. A null or empty text has no spans. Repeated rows each get
-their own result.
+their own result. Work grows with the length of a text and its number of matches,
+not with their square.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import prod
 
@@ -58,6 +60,12 @@ _GAZETTEER = {
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65|35)",
     "phone": r"^\+|^\(?[2-9][0-9]{2}",
 }
+_SHAPE = {
+    "email": r"(?i)(?:\.|dot[)\]]) ?[a-z]{2,24}$",
+    "ip": r"\.|[A-Fa-f]",
+    "card": r"^[0-9]",
+    "phone": r"^\+|^\(?[2-9][0-9]{2}[-. )]{1,2}[2-9][0-9]{2}",
+}
 _GROUPING = {
     "email": r"^[^@]{1,64}@[^@]{3,255}$",
     "ip": r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$|:",
@@ -68,6 +76,9 @@ _ANNOUNCED = {"email": "mail|contact|write|kontakt|correo", "ip": r"\bip\b|addre
 _OTHERWISE = r"version|isbn|issn|order|invoice|token|serial|article|section|id\b|no\.|#"
 _CONTEXT_CHARS = 30
 
+#: Elements of an array that are handled together.
+_PART = 64
+
 _SPAN = "struct<kind:int,start:int,end:int,exact:boolean,shape:int,gazetteer:int,context:int,grouping:int>"
 
 
@@ -83,21 +94,72 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _parts(values: Column) -> Column:
+    """An array cut into arrays of ``_PART`` elements; the last has fewer, or none."""
+
+    def cut(values: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.floor(F.size(values) / F.lit(_PART)).cast("int"))
+        return F.transform(starts, lambda k: F.slice(values, k * _PART + 1, F.lit(_PART)))
+
+    return _with(values, cut)
+
+
+def _running(values: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """An item of type ``kind`` for each value, left to right, without null items.
+    ``step(at, value)`` gives the next ``at``, a number that starts at 0, and the item.
+
+    Each step of a fold copies what the fold has gathered. So ``at`` is first worked
+    out for the beginning of each part, and items are gathered within their part."""
+    begins = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("begins"))
+
+    def pass_part(acc: Column, part: Column) -> Column:
+        at = F.aggregate(part, acc["at"], lambda at, value: step(at, value)[0])
+        return F.struct(at.alias("at"), F.concat(acc["begins"], F.array(acc["at"])).alias("begins"))
+
+    def add(acc: Column, value: Column) -> Column:
+        at, item = step(acc["at"], value)
+        return F.struct(at.alias("at"), F.concat(acc["items"], F.array(item)).alias("items"))
+
+    def gather(part: Column, begin: Column) -> Column:
+        return F.aggregate(part, F.struct(begin.alias("at"), F.array().cast(f"array<{kind}>").alias("items")), add, lambda acc: acc["items"])
+
+    def whole(parts: Column) -> Column:
+        return F.flatten(F.zip_with(parts, F.aggregate(parts, begins, pass_part, lambda acc: acc["begins"]), gather))
+
+    return F.filter(_with(_parts(values), whole), lambda item: item.isNotNull())
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches with their position and the text before them. Their positions
     add up from the lengths of the matches and of the gaps between them."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("found"))
 
-    def add(acc: Column, piece: Column) -> Column:
-        begin = acc["at"] + F.length(piece["gap"])
+    def step(at: Column, piece: Column) -> tuple[Column, Column]:
+        begin = at + F.length(piece["gap"])
         end = begin + F.coalesce(F.length(piece["value"]), F.lit(0))
         before = F.lower(F.substring(piece["gap"], -_CONTEXT_CHARS, _CONTEXT_CHARS))
         match = F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"), before.alias("before"))
-        found = F.when(piece["value"].isNull(), acc["found"]).otherwise(F.concat(acc["found"], F.array(match)))
-        return F.struct(end.alias("at"), found.alias("found"))
+        return end, F.when(piece["value"].isNotNull(), match)
+
+    return _running(pieces, "struct<start:int,end:int,value:string,before:string>", step)
+
+
+def _without_overlaps(spans: Column) -> Column:
+    """Exact spans, and others that overlap none of them. Neither kind overlaps itself,
+    so in order of position only the last exact span and the next one can be in the way."""
 
-    return F.aggregate(pieces, start, add, lambda acc: acc["found"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        own, after = pair["own"], pair["after"]
+        clear = (own["start"] >= at) & (after.isNull() | ~after["exact"] | (after["start"] >= own["end"]))
+        return F.when(own["exact"], own["end"]).otherwise(at), F.when(own["exact"] | clear, own)
+
+    pairs = _with(F.sort_array(spans), lambda s: F.arrays_zip(s.alias("own"), F.slice(s, F.lit(2), F.size(s)).alias("after")))
+    return _running(pairs, _SPAN, step)
 
 
 def _vote(yes: Column, no: Column) -> Column:
@@ -109,13 +171,13 @@ def _spans(text: Column, kind: str) -> Column:
 
     def span(exact: bool):
         def build(m: Column) -> Column:
-            known, usual = m["value"].rlike(_GAZETTEER[kind]), m["value"].rlike(_GROUPING[kind])
+            sound, known, usual = (m["value"].rlike(patterns[kind]) for patterns in (_SHAPE, _GAZETTEER, _GROUPING))
             return F.struct(
                 F.lit(KINDS.index(kind)),
                 m["start"],
                 m["end"],
                 F.lit(exact),
-                F.lit(1 if exact or kind == "card" else -1),
+                _vote(sound, ~sound),
                 _vote(known, ~known),
                 _vote(m["before"].rlike(_ANNOUNCED[kind]), m["before"].rlike(_OTHERWISE)),
                 _vote(usual, ~usual),
@@ -128,18 +190,15 @@ def _spans(text: Column, kind: str) -> Column:
     # A number that fails the check digit isn't a card, whatever the labelers say.
     loose = F.transform(F.filter(near, lambda m: _valid(kind, m["value"])) if kind == "card" else near, span(False))
 
-    def merge(found: Column) -> Column:
-        free = F.filter(loose, lambda x: ~F.exists(found, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
-        return F.concat(found, free)
-
     nothing = F.array().cast(f"array<{_SPAN}>")
-    return F.when(text.rlike(_HINT[kind]), F.get(F.transform(F.array(exact), merge), F.lit(0))).otherwise(nothing)
+    return F.when(text.rlike(_HINT[kind]), _without_overlaps(F.concat(exact, loose))).otherwise(nothing)
 
 
-def with_candidates(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``candidates``: exact and possible spans of each text."""
+def _with_candidates(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as a struct ``row``, so that no names clash, with its exact
+    and possible spans in ``candidates``."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.withColumn("candidates", F.concat(*[_spans(text, kind) for kind in KINDS]))
+    return docs.select(F.struct("*").alias("row"), F.concat(*[_spans(text, kind) for kind in KINDS]).alias("candidates"))
 
 
 @dataclass(frozen=True)
@@ -209,29 +268,46 @@ def fit_span_model(candidates: DataFrame) -> SpanModel:
     return SpanModel(tuple(w + fitted.intercept for w in weights[: len(KINDS)]), tuple(weights[len(KINDS) :]))
 
 
+def _with_spans(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as a struct ``row``, with its personal data in ``spans``."""
+    candidates = _with_candidates(docs)
+    model = fit_span_model(candidates)
+    return candidates.select("row", F.sort_array(F.filter("candidates", model.accepts)).alias("spans"))
+
+
 def with_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with a column ``spans``: the personal data of each text, by kind in
-    the order of ``KINDS`` and then by position."""
-    candidates = with_candidates(docs)
-    model = fit_span_model(candidates)
-    return candidates.withColumn("spans", F.array_sort(F.filter("candidates", model.accepts))).drop("candidates")
+    the order of ``KINDS`` and then by position. It replaces a column of that name."""
+    return _with_spans(docs).select(*[F.col("row")[name].alias(name) for name in docs.columns if name != "spans"], "spans")
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with the names of their kinds in place of ``spans``."""
+    in_order = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        piece = F.struct(at.alias("from"), span["start"].alias("to"), F.get(F.lit(list(KINDS)), span["kind"]).alias("name"))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, piece)
+
+    def joined(part: Column) -> Column:
+        # Finding a place in a text takes time by its distance from the beginning.
+        begin = F.get(part, F.lit(0))["from"]
+        own = F.substring(text, begin + 1, F.element_at(part, -1)["to"] - begin)
+        pieces = _with(own, lambda o: F.transform(part, lambda p: F.concat(F.substring(o, p["from"] - begin + 1, p["to"] - p["from"]), F.lit("<"), p["name"], F.lit(">"))))
+        return F.array_join(pieces, "")
+
+    pieces = _running(in_order, "struct<from:int,to:int,name:string>", step)
+    end = F.array_max(F.transform(spans, lambda s: s["end"]))
+    parts = F.transform(F.filter(_parts(pieces), lambda part: F.size(part) > 0), joined)
+    return F.concat(F.array_join(parts, ""), F.substring(text, end + 1, F.length(text)))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of personal data in ``text`` replaced by its kind,
     as in ``<email>``. Of overlapping spans, the first is named."""
-    found = with_personal_data(docs)
-    order = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def add(acc: Column, span: Column) -> Column:
-        between = F.substring(F.col("text"), acc["at"] + 1, span["start"] - acc["at"])
-        name = F.concat(F.lit("<"), F.get(F.lit(list(KINDS)), span["kind"]), F.lit(">"))
-        fresh = F.when(span["start"] >= acc["at"], F.concat(acc["text"], between, name)).otherwise(acc["text"])
-        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"), fresh.alias("text"))
-
-    masked = F.aggregate(order, first, add, lambda acc: F.concat(acc["text"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).drop("spans")
+    text = F.col("row")["text"]
+    masked = F.when(F.size("spans") > 0, _masked(text, F.col("spans"))).otherwise(text)
+    return _with_spans(docs).select(*[(masked if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def _listed(spans: Column) -> Column:
