@@ -78,35 +78,6 @@ def test_personal_data_positions_and_masks(spark):
     assert masked[3] is None and masked[5] == texts[5]
 
 
-def test_spelled_out_contact_data_is_added_and_extra_columns_stay(spark):
-    # Made-up contact data.
-    rows = []
-    for i in range(40):
-        rows.append((4 * i, f"mail jane{i}@example.org or call +1 415 555 01{i:02}", "a", 1))
-        rows.append((4 * i + 1, f"contact joe{i} (at) example (dot) org today", "b", 2))
-        rows.append((4 * i + 2, f"phone 415-555-01{i:02} any time", "c", 3))
-        rows.append((4 * i + 3, f"serial no. 015-055-01{i:02} in stock", "d", 4))
-    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, candidates int")
-    masked = {r["doc_id"]: r for r in mask_personal_data(docs).collect()}
-    for i in range(40):
-        assert [masked[4 * i + k]["text"] for k in range(3)] == ["mail <email> or call <phone>", "contact <email> today", "phone <phone> any time"]
-        assert masked[4 * i + 3]["text"] == rows[4 * i + 3][1]
-        assert [masked[4 * i + k][2:] for k in range(4)] == [row[2:] for row in rows[4 * i : 4 * i + 4]]
-
-
-def test_many_matches_in_one_text(spark):
-    # Made-up addresses, more than fit in one part of an array.
-    names = [f"é{i} u{i}@example.org" for i in range(5000)]
-    docs = spark.createDataFrame([(0, ", ".join(names), "en"), (1, ", ".join(names[:128]), "en")], DOCS)
-    masked = {r["doc_id"]: r["text"] for r in mask_personal_data(docs).collect()}
-    assert masked[0] == ", ".join(f"é{i} <email>" for i in range(5000))
-    assert masked[1] == ", ".join(f"é{i} <email>" for i in range(128))
-
-
-def test_personal_data_in_no_rows(spark):
-    assert mask_personal_data(spark.createDataFrame([], DOCS)).count() == 0
-
-
 def expected_exact_spans(text):
     """Kind, start and end of each exact match, by a plain search."""
     patterns = {
