@@ -17,7 +17,7 @@ from martlet.schemas import MART, SOURCE_SCHEMAS
 from martlet.sources.csv import read_csv_text, read_csv_typed, write_csv
 from martlet.sources.envelope import tables_to_envelope
 from martlet.sources.store import dataset_root, input_fingerprint, read_stored, stored_or_built, write_table
-from martlet.sources.tables import read_sources
+from martlet.sources.tables import read_source, read_sources
 
 KEEP_NULLS = MartConfig(fill_missing=False)
 ALL_REGIONS = MartConfig(top_regions=None)
@@ -28,18 +28,42 @@ def workspace(spark: SparkSession, source_dir: str) -> adhoc.Workspace:
     return adhoc.Workspace(dataset_root(spark, source_dir))
 
 
+def _pair_totals(spark: SparkSession, source_dir: str, config: MartConfig = MartConfig(), anew: bool = False) -> DataFrame:
+    """Orders rolled up by customer and region. Feature tables that differ only in
+    their regions or in how missing values are shown share one such table. Unless it
+    is wanted ``anew``, it is built only if no stored version comes from the source
+    files and settings as they are now."""
+    shared = config.with_(top_regions=None, fill_missing=True)
+    return stored_or_built(
+        spark,
+        workspace(spark, source_dir).table("customer_region_totals"),
+        _fingerprint(spark, source_dir, shared),
+        lambda: customers.pair_totals(read_sources(spark, source_dir), shared),
+        anew=anew,
+    )
+
+
+def _fingerprint(spark: SparkSession, source_dir: str, config: MartConfig) -> str:
+    paths = [f"{source_dir.rstrip('/')}/{table}.parquet" for table in SOURCE_SCHEMAS]
+    return input_fingerprint(spark, paths, (config, MART.simpleString()))
+
+
+def _mart(spark: SparkSession, source_dir: str, config: MartConfig = MartConfig()) -> DataFrame:
+    """The feature table covering the regions that ``config`` says, from the stored roll-up."""
+    return customers.mart_from_totals(_pair_totals(spark, source_dir, config), config)
+
+
 def _stored_mart(
     spark: SparkSession, source_dir: str, config: MartConfig = MartConfig(), name: str | None = None, anew: bool = False
 ) -> DataFrame:
     """The feature table built with ``config`` and stored under ``name`` (its own
     name by default). Unless it is wanted ``anew``, it is built only if no stored
     version comes from the source files and settings as they are now."""
-    paths = [f"{source_dir.rstrip('/')}/{table}.parquet" for table in SOURCE_SCHEMAS]
     return stored_or_built(
         spark,
         workspace(spark, source_dir).table(name),
-        input_fingerprint(spark, paths, (config, MART.simpleString())),
-        lambda: customers.customer_mart(read_sources(spark, source_dir), config),
+        _fingerprint(spark, source_dir, config),
+        lambda: customers.mart_from_totals(_pair_totals(spark, source_dir, config, anew), config),
         MART,
         anew,
     )
@@ -100,7 +124,7 @@ def top_regions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_region_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.user_region_activity(read_sources(spark, source_dir))
+    return customers.pair_activity(customers.covered_pairs(_pair_totals(spark, source_dir), MartConfig().top_regions))
 
 
 def user_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,11 +147,11 @@ def customer_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_mart_keep_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.customer_mart(read_sources(spark, source_dir), KEEP_NULLS)
+    return _mart(spark, source_dir, KEEP_NULLS)
 
 
 def customer_mart_all_regions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.customer_mart(read_sources(spark, source_dir), ALL_REGIONS)
+    return _mart(spark, source_dir, ALL_REGIONS)
 
 
 def region_label_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,7 +162,7 @@ def region_label_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the feature table as Parquet, replacing any previous content, and
     read it back."""
-    mart = customers.customer_mart(read_sources(spark, source_dir))
+    mart = _mart(spark, source_dir)
     location = workspace(spark, source_dir).table("mart_roundtrip")
     write_table(mart, location)
     return read_stored(spark, location)
@@ -150,7 +174,7 @@ def mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the feature table as UTF-8 CSV and return the file's text."""
-    mart = customers.customer_mart(read_sources(spark, source_dir))
+    mart = _mart(spark, source_dir)
     path = workspace(spark, source_dir).report("mart_csv")
     write_csv(mart, path)
     return read_csv_text(spark, path, list(MART.fieldNames()))
@@ -158,7 +182,7 @@ def mart_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_csv_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the exported feature-table CSV back into typed columns."""
-    mart = customers.customer_mart(read_sources(spark, source_dir))
+    mart = _mart(spark, source_dir)
     path = workspace(spark, source_dir).report("mart_csv_for_read")
     write_csv(mart, path)
     return read_csv_typed(spark, path, MART)
@@ -251,6 +275,11 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.cohort_retention(read_sources(spark, source_dir))
 
 
+def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves of customers between order-count bands, month by month."""
+    return analysis.segment_migration(read_sources(spark, source_dir))
+
+
 def order_cost_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.order_cost_quantiles(read_sources(spark, source_dir))
 
@@ -349,3 +378,15 @@ def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_bundles(spark: SparkSession, source_dir: str) -> DataFrame:
     return marketplace.product_bundles(read_sources(spark, source_dir))
+
+
+def category_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each region buys, by product category."""
+    products = read_source(spark, f"{source_dir.rstrip('/')}/products.parquet", "products")
+    return marketplace.category_spend(read_sources(spark, source_dir), products)
+
+
+def shipping_lanes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend, transit time and lateness between seller and buyer regions."""
+    sellers = read_source(spark, f"{source_dir.rstrip('/')}/sellers.parquet", "sellers")
+    return marketplace.shipping_lanes(read_sources(spark, source_dir), sellers)

@@ -3,12 +3,12 @@ per-region rankings, retention, payment mixes and cost quantiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.config import Labels, MartConfig, ReportConfig
 from martlet.functions.columns import band_label, is_closed, is_label
-from martlet.operators.customers import orders_with_buyers, scope_regions
+from martlet.operators.customers import orders_with_buyers, region_order_counts, scope_regions
 from martlet.operators.orders import order_cost
 from martlet.operators.payments import order_payment_profile
 from martlet.operators.reports import frequency_segments, with_segment
@@ -87,6 +87,15 @@ def top_customers_per_region(mart: DataFrame, config: ReportConfig = ReportConfi
     )
 
 
+def _counted_orders(sources: SourceTables, config: MartConfig) -> DataFrame:
+    """The closed and paid orders of the covered regions, with their buyers.
+    Only whether an order was paid matters, not its items and reviews."""
+    placed = orders_with_buyers(sources.orders, sources.buyers)
+    covered = scope_regions(placed, region_order_counts(sources.orders, sources.buyers), config.top_regions)
+    closed = covered.where(is_closed("order_status", config.labels))
+    return closed.join(sources.payments.select("order_id"), "order_id", "left_semi")
+
+
 def cohort_retention(sources: SourceTables, config: MartConfig = MartConfig()) -> DataFrame:
     """Per monthly first-order cohort, how many customer-region pairs order
     again in each later month, over counted orders of the covered regions.
@@ -94,11 +103,8 @@ def cohort_retention(sources: SourceTables, config: MartConfig = MartConfig()) -
     Orders are first reduced to distinct (pair, month) rows, so the window
     that finds each pair's first month sees at most one row per month.
     """
-    # Only whether an order was paid matters here, not its items and reviews.
-    placed = orders_with_buyers(sources.orders, sources.buyers)
-    closed = scope_regions(placed, sources.orders, sources.buyers, config.top_regions).where(is_closed("order_status", config.labels))
     months = (
-        closed.join(sources.payments.select("order_id"), "order_id", "left_semi")
+        _counted_orders(sources, config)
         .select("user_id", "region", F.trunc("order_purchase_ts", "month").alias("order_month"))
         .distinct()
     )
@@ -113,6 +119,50 @@ def cohort_retention(sources: SourceTables, config: MartConfig = MartConfig()) -
     return active.select("cohort_month", "month_offset", "active_pairs", size.alias("cohort_size"))
 
 
+def segment_migration(
+    sources: SourceTables, config: MartConfig = MartConfig(), report: ReportConfig = ReportConfig()
+) -> DataFrame:
+    """Per month, how many customers were in which order-count band at its end and
+    at the end of the month before (null before their first counted order).
+
+    Covers every month from the first counted order to the last. Orders without a
+    purchase time belong to no month and are left out. Customers are reduced to
+    the months in which they ordered; those who keep their band in between are
+    worked out from these changes, not listed month by month.
+    """
+    monthly = (
+        _counted_orders(sources, config)
+        .where(F.col("order_purchase_ts").isNotNull())
+        .groupBy("user_id", "region", F.trunc("order_purchase_ts", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    so_far = F.sum("orders").over(Window.partitionBy("user_id", "region").orderBy("month"))
+
+    def band(orders: Column) -> Column:
+        return F.when(orders > 0, band_label(orders, report.segment_upper_bounds, report.segment_labels))
+
+    banded = monthly.withColumn("after", so_far).select(
+        "month", band(F.col("after") - F.col("orders")).alias("old"), band(F.col("after")).alias("new")
+    )
+    changes = banded.groupBy("month", "old", "new").agg(F.count(F.lit(1)).alias("n"))
+    # From here on there is one row per month and pair of bands, whatever the number of orders.
+    changes = changes.withColumn("last", F.max("month").over(Window.partitionBy()))
+    months = F.sequence("month", "last", F.expr("INTERVAL 1 MONTH"))
+
+    def counted(month: Column, old: str, new: str, n: Column) -> Column:
+        return F.struct(month.alias("month"), F.col(old).alias("from_segment"), F.col(new).alias("to_segment"), n.alias("n"))
+
+    moved = F.array(counted(F.col("month"), "old", "new", F.col("n")))
+    stay_in_new = F.transform(F.filter(months, lambda m: m > F.col("month")), lambda m: counted(m, "new", "new", F.col("n")))
+    left_old = F.transform(F.when(F.col("old").isNotNull(), months).otherwise(F.array().cast("array<date>")), lambda m: counted(m, "old", "old", -F.col("n")))
+    return (
+        changes.select(F.inline(F.concat(moved, stay_in_new, left_old)))
+        .groupBy("month", "from_segment", "to_segment")
+        .agg(F.sum("n").alias("customers"))
+        .where("customers > 0")
+    )
+
+
 def region_month_orders(orders: DataFrame, buyers: DataFrame, labels: Labels = Labels()) -> DataFrame:
     """Orders per region and purchase month, with delivered and cancelled
     counts; near spellings count only in the total."""

@@ -21,6 +21,15 @@ def null_key_condition(table: str) -> F.Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in SOURCE_KEYS[table]])
 
 
+def _row_digest(df: DataFrame) -> tuple[F.Column, F.Column]:
+    """128 bits that tell the rows of ``df`` apart, nulls included: two hashes with
+    different beginnings. Among a trillion rows, the chance that two different ones
+    agree in both is below one in a hundred trillion."""
+    # A null leaves a hash as it was, so where the nulls are is hashed as well.
+    values = [F.col(c) for c in df.columns] + [F.col(c).isNull() for c in df.columns]
+    return F.xxhash64(*values).alias("digest"), F.xxhash64(F.lit("second"), *values).alias("digest2")
+
+
 def _orphan_count(sources: SourceTables, table: str, df: DataFrame) -> F.Column:
     """Rows of ``table`` whose reference has no match. Rows are first counted
     per reference value, so a value carried by a huge number of rows reaches
@@ -48,8 +57,8 @@ def source_validation(sources: SourceTables, quarantine: str | None = None) -> D
 
     When ``quarantine`` is given, rows with a null key are written to
     ``<quarantine>/<table>`` with the failed check, replacing earlier output.
-    Per table, one grouping of identical rows and one anti join; the
-    single-row results are stacked and summed per table.
+    Per table, one grouping of row digests and one anti join; the single-row
+    results are stacked and summed per table.
     """
     parts = []
     for table, df in sources.as_dict().items():
@@ -61,15 +70,15 @@ def source_validation(sources: SourceTables, quarantine: str | None = None) -> D
                 .write.mode("overwrite")
                 .parquet(f"{quarantine.rstrip('/')}/{table}")
             )
-        # One grouping of identical rows gives all three row counts; rows of
-        # one group are exact copies, and grouping treats nulls as equal.
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        # One grouping of equal rows gives all three row counts. Only digests are
+        # shuffled, not the rows.
+        copies = df.select(null_key.alias("null_key"), *_row_digest(df)).groupBy("null_key", "digest", "digest2").agg(F.count(F.lit(1)).alias("copies"))
         parts.append(
             _metric_row(
                 copies,
                 table,
                 rows_read=F.coalesce(F.sum("copies"), F.lit(0)),
-                null_key_rows=F.coalesce(F.sum(F.when(null_key, F.col("copies"))), F.lit(0)),
+                null_key_rows=F.coalesce(F.sum(F.when(F.col("null_key"), F.col("copies"))), F.lit(0)),
                 repeated_rows=F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)),
             )
         )

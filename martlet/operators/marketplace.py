@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martlet.config import MartConfig
 from martlet.functions.columns import is_label
-from martlet.operators.orders import order_rating
+from martlet.operators.orders import order_cost, order_rating
 from martlet.sources.tables import SourceTables
 
 
@@ -110,6 +110,91 @@ def seller_scorecard(sources: SourceTables, config: MartConfig = MartConfig()) -
     )
 
 
+def _spend_by_order(items: DataFrame, described: DataFrame, key: str, label: str) -> DataFrame:
+    """Items per order and ``label``, a column of ``described`` found by ``key``:
+    order_id, the label (null if unknown), price and delivery totals."""
+    labels = described.groupBy(key).agg(F.min(label).alias("label"))
+    return items.join(labels, key, "left").groupBy("order_id", "label").agg(
+        F.sum("price").alias("price"), F.sum("delivery_cost").alias("delivery")
+    )
+
+
+def _costed_orders(sources: SourceTables, config: MartConfig) -> DataFrame:
+    """Delivered orders whose cost is known, with their buyer's person and region."""
+    costed = order_cost(sources.orders, sources.items, config.labels).where("total_price IS NOT NULL").select("order_id")
+    orders = sources.orders.select(
+        "order_id", "buyer_id", "order_delivered_carrier_ts", "order_delivered_ts", "order_estimated_delivery_dt"
+    )
+    buyers = sources.buyers.select("buyer_id", "user_id", "region")
+    return orders.join(costed, "order_id", "left_semi").join(buyers, "buyer_id", "left")
+
+
+def _total(column: str) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(18,2)")
+
+
+def category_spend(sources: SourceTables, products: DataFrame, config: MartConfig = MartConfig()) -> DataFrame:
+    """Per product category and buyer region: orders, distinct customers, spend,
+    its share of the region's spend, and mean rating of the orders.
+
+    Covers delivered orders whose cost is known. An order counts once for each
+    category in it. A missing category or region is a group of its own.
+    """
+    sold = _spend_by_order(sources.items, products, "product_id", "category")
+    orders = _costed_orders(sources, config).join(order_rating(sources.orders, sources.reviews, config), "order_id", "left")
+    # First per person, which makes the distinct count a plain count and spreads
+    # a large category over many tasks.
+    per_person = (
+        sold.join(orders, "order_id")
+        .groupBy("label", "region", "user_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("price").alias("price"),
+            F.sum("delivery").alias("delivery"),
+            F.sum("avg_review_score").alias("ratings"),
+            F.count("avg_review_score").alias("rated"),
+        )
+    )
+    spend = per_person.groupBy(F.col("label").alias("category"), "region").agg(
+        F.sum("orders").alias("orders"),
+        F.count("user_id").alias("customers"),
+        _total("price").alias("price_total"),
+        _total("delivery").alias("delivery_total"),
+        F.try_divide(F.sum("ratings"), F.sum("rated")).alias("avg_rating"),
+    )
+    own = F.col("price_total") + F.col("delivery_total")
+    # One row per category remains in each region.
+    share = F.try_divide(own.cast("double"), F.sum(own).over(Window.partitionBy("region")).cast("double"))
+    return spend.select("category", "region", "orders", "customers", "price_total", "delivery_total", share.alias("region_share"), "avg_rating")
+
+
+def shipping_lanes(sources: SourceTables, sellers: DataFrame, config: MartConfig = MartConfig()) -> DataFrame:
+    """Per seller region and buyer region: orders, spend, mean days in transit and
+    share of late orders.
+
+    Covers delivered orders whose cost is known. An order counts once for each
+    region that it ships from. A missing region is a group of its own.
+    """
+    sold = _spend_by_order(sources.items, sellers, "seller_id", "region")
+    orders = _costed_orders(sources, config).select(
+        "order_id",
+        F.col("region").alias("buyer_region"),
+        _days("order_delivered_carrier_ts", "order_delivered_ts").alias("transit_days"),
+        (F.to_date("order_delivered_ts") > F.col("order_estimated_delivery_dt")).alias("late"),
+    )
+    return (
+        sold.join(orders, "order_id")
+        .groupBy(F.col("label").alias("seller_region"), "buyer_region")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            _total("price").alias("price_total"),
+            _total("delivery").alias("delivery_total"),
+            F.avg("transit_days").alias("transit_days"),
+            _share(F.col("late")).alias("late_ratio"),
+        )
+    )
+
+
 def product_bundles(sources: SourceTables, config: MartConfig = MartConfig(), k: int = 5) -> DataFrame:
     """For each product, the ``k`` products most often bought in the same
     delivered order, with confidence and lift.
@@ -151,3 +236,55 @@ def product_bundles(sources: SourceTables, config: MartConfig = MartConfig(), k:
             lift.alias("lift"),
         )
     )
+
+
+# Reference SQL over the source tables, for tests.
+_COSTED_SQL = """
+WITH costed AS (
+  SELECT order_id FROM order_items
+  GROUP BY order_id HAVING sum(price) + sum(delivery_cost) IS NOT NULL
+), delivered AS (
+  SELECT o.*, b.user_id, b.region
+  FROM shop_orders o LEFT JOIN buyers b ON b.buyer_id = o.buyer_id
+  WHERE o.order_status = 'Доставлено' AND o.order_id IN (SELECT order_id FROM costed)
+)"""
+
+CATEGORY_SPEND_SQL = _COSTED_SQL + """, scores AS (
+  SELECT order_id, avg(CASE WHEN review_score > 5 THEN review_score // 10 ELSE review_score END) AS rating
+  FROM order_reviews GROUP BY order_id
+), sold AS (
+  SELECT p.category, d.region, d.order_id, d.user_id, i.price, i.delivery_cost
+  FROM order_items i JOIN delivered d ON d.order_id = i.order_id
+  LEFT JOIN (SELECT DISTINCT * FROM products) p ON p.product_id = i.product_id
+), rated AS (
+  SELECT s.category, s.region, avg(rating) AS avg_rating
+  FROM (SELECT DISTINCT category, region, order_id FROM sold) s LEFT JOIN scores ON scores.order_id = s.order_id
+  GROUP BY ALL
+), spend AS (
+  SELECT category, region, count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS customers,
+         coalesce(sum(price), 0) AS price_total, coalesce(sum(delivery_cost), 0) AS delivery_total
+  FROM sold GROUP BY ALL
+)
+SELECT s.category, s.region, orders, customers, price_total, delivery_total,
+       (price_total + delivery_total) / nullif(sum(price_total + delivery_total) OVER (PARTITION BY s.region), 0) AS region_share,
+       avg_rating
+FROM spend s JOIN rated r ON r.category IS NOT DISTINCT FROM s.category AND r.region IS NOT DISTINCT FROM s.region
+"""
+
+SHIPPING_LANES_SQL = _COSTED_SQL + """, sold AS (
+  SELECT s.region AS seller_region, d.region AS buyer_region, d.order_id, i.price, i.delivery_cost,
+         epoch_us(order_delivered_ts - order_delivered_carrier_ts) / 86400000000 AS days,
+         CAST(CAST(order_delivered_ts AS DATE) > order_estimated_delivery_dt AS INTEGER) AS late
+  FROM order_items i JOIN delivered d ON d.order_id = i.order_id
+  LEFT JOIN (SELECT DISTINCT * FROM sellers) s ON s.seller_id = i.seller_id
+), spend AS (
+  SELECT seller_region, buyer_region, coalesce(sum(price), 0) AS price_total, coalesce(sum(delivery_cost), 0) AS delivery_total
+  FROM sold GROUP BY ALL
+), times AS (
+  SELECT seller_region, buyer_region, count(*) AS orders, avg(days) AS transit_days, avg(late) AS late_ratio
+  FROM (SELECT DISTINCT seller_region, buyer_region, order_id, days, late FROM sold) GROUP BY ALL
+)
+SELECT s.seller_region, s.buyer_region, orders, price_total, delivery_total, transit_days, late_ratio
+FROM spend s JOIN times t ON t.seller_region IS NOT DISTINCT FROM s.seller_region
+  AND t.buyer_region IS NOT DISTINCT FROM s.buyer_region
+"""

@@ -64,6 +64,12 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "order_reviews": ORDER_REVIEWS,
 }
 
+#: Descriptions of what is sold and by whom, which only some reports read.
+CATALOG_SCHEMAS: dict[str, T.StructType] = {
+    "products": _struct(("product_id", T.StringType()), ("category", T.StringType())),
+    "sellers": _struct(("seller_id", T.StringType()), ("region", T.StringType())),
+}
+
 # Key columns that must never be null, per table.
 SOURCE_KEYS: dict[str, tuple[str, ...]] = {
     "shop_orders": ("order_id", "buyer_id"),

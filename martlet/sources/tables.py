@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.schemas import SOURCE_SCHEMAS
+from martlet.schemas import CATALOG_SCHEMAS, SOURCE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -54,7 +54,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     Raises SchemaMismatch on a missing column or a column of another type;
     extra columns are dropped.
     """
-    declared = SOURCE_SCHEMAS[name]
+    declared = (SOURCE_SCHEMAS | CATALOG_SCHEMAS)[name]
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in declared.fields:

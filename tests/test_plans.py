@@ -5,6 +5,7 @@ year filter of the cohort report reaches the Parquet scan."""
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from martlet.config import MartConfig
 from martlet.operators import analysis, customers, reports
@@ -44,6 +45,33 @@ def test_feature_table_without_broadcasts_shuffles_orders_twice(spark, sources):
     assert plan.count("Exchange hashpartitioning(user_id") == 1
 
 
+def test_stored_totals_rank_regions_and_build_the_table_with_one_join_of_buyers(spark, sources, tmp_path):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        totals = customers.pair_totals(sources)
+        assert _plan(totals).count("Exchange hashpartitioning(buyer_id") == 2
+        totals.write.parquet(str(tmp_path / "totals"))
+        stored = spark.read.parquet(str(tmp_path / "totals"))
+        assert "hashpartitioning(buyer_id" not in _plan(customers.mart_from_totals(stored))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for config in (MartConfig(), MartConfig(top_regions=1, fill_missing=False), MartConfig(top_regions=None)):
+        got, want = customers.mart_from_totals(stored, config), customers.customer_mart(sources, config)
+        assert got.schema.simpleString() == want.schema.simpleString()
+        # Means of doubles may differ in their last digit.
+        rounded = [df.withColumn("avg_order_rating", F.round("avg_order_rating", 9)) for df in (got, want)]
+        assert sorted(map(str, rounded[0].collect())) == sorted(map(str, rounded[1].collect()))
+
+
+def test_null_region_ranks_in_stored_totals(spark):
+    # Made-up rows: more orders without a region than in A or B.
+    rows = [("u1", None, 5, 1), ("u2", "A", 3, 1), ("u3", "A", 1, 0), ("u4", "B", 2, 2)]
+    totals = spark.createDataFrame(rows, "user_id string, region string, all_orders long, total_orders long")
+    assert [r["user_id"] for r in customers.covered_pairs(totals, 1).collect()] == []
+    assert [r["user_id"] for r in customers.covered_pairs(totals, 2).collect()] == ["u2"]
+    assert sorted(r["user_id"] for r in customers.covered_pairs(totals, None).collect()) == ["u2", "u4"]
+
+
 def test_year_filter_reaches_parquet(spark, sources):
     location = f"{shared_root(spark)}/tests/plan_mart"
     write_table(customers.customer_mart(sources), location)
@@ -82,23 +110,25 @@ def test_report_jobs_can_be_collected_after_each_other(spark, data_dir):
 def test_reports_build_the_feature_table_only_if_files_or_settings_changed(spark, data_dir, tmp_path, monkeypatch):
     from martlet import jobs
 
-    folder, builds, build = tmp_path / "shop", [], customers.customer_mart
+    folder, builds, build = tmp_path / "shop", [], customers.pair_totals
     folder.mkdir()
     for name in SOURCE_SCHEMAS:
         shutil.copy(f"{data_dir}/sf0.001/{name}.parquet", folder / f"{name}.parquet")
-    monkeypatch.setattr(customers, "customer_mart", lambda *args: builds.append(args) or build(*args))
+    monkeypatch.setattr(customers, "pair_totals", lambda *args: builds.append(args) or build(*args))
 
     first = jobs.region_stats(spark, str(folder)).collect()
     jobs.top_customers(spark, str(folder)).collect()
     assert len(builds) == 1
-    jobs.region_stats_keep_nulls(spark, str(folder)).collect()
-    assert len(builds) == 2
+    # Another setting gives another feature table, from the same roll-up of orders.
+    filled, kept = jobs.region_stats(spark, str(folder)), jobs.region_stats_keep_nulls(spark, str(folder))
+    assert filled.collect() != kept.collect()
+    assert len(builds) == 1
     jobs.customer_mart_build(spark, str(folder)).count()
-    assert len(builds) == 3
+    assert len(builds) == 2
 
     orders = read_sources(spark, f"{data_dir}/sf0.001").orders
     (folder / "shop_orders.parquet").unlink()
     orders.limit(100).write.parquet(f"{folder}/shop_orders.parquet")
     later = jobs.region_stats(spark, str(folder)).collect()
-    assert len(builds) == 4
+    assert len(builds) == 3
     assert sum(r["total_orders"] for r in later) < sum(r["total_orders"] for r in first)

@@ -9,10 +9,11 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from martlet.operators import analysis, audits, customers, payments
+from martlet import jobs
+from martlet.operators import analysis, audits, customers, marketplace, payments
 from martlet.sources.tables import read_sources
 
-TABLES = ["shop_orders", "buyers", "order_items", "order_payments", "order_reviews"]
+TABLES = ["shop_orders", "buyers", "order_items", "order_payments", "order_reviews", "products", "sellers"]
 
 CASES = {
     "region_month_orders": (
@@ -30,6 +31,12 @@ CASES = {
     ),
 }
 
+# Jobs that also read the descriptions of products or sellers.
+CATALOG_CASES = {
+    "category_spend": (jobs.category_spend, marketplace.CATEGORY_SPEND_SQL),
+    "shipping_lanes": (jobs.shipping_lanes, marketplace.SHIPPING_LANES_SQL),
+}
+
 # Queries over the feature table, compared over the table that Spark builds.
 MART_CASES = {
     "multi_region_customers": (analysis.multi_region_customers, analysis.MULTI_REGION_CUSTOMERS_SQL),
@@ -66,7 +73,7 @@ def sample(request, spark, data_dir):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return read_sources(spark, folder), con
+    return read_sources(spark, folder), con, folder
 
 
 def _compare(df, con, sql):
@@ -81,13 +88,20 @@ def _compare(df, con, sql):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(sample, name):
-    sources, con = sample
+    sources, con, _ = sample
     build, sql = CASES[name]
     _compare(build(sources), con, sql)
 
 
+@pytest.mark.parametrize("name", sorted(CATALOG_CASES))
+def test_catalog_jobs_match_reference_sql(sample, spark, name):
+    _, con, folder = sample
+    job, sql = CATALOG_CASES[name]
+    _compare(job(spark, folder), con, sql)
+
+
 def test_feature_table_queries_match_reference_sql(sample, spark, tmp_path):
-    sources, con = sample
+    sources, con, _ = sample
     path = str(tmp_path / "mart")
     customers.customer_mart(sources).write.parquet(path)
     mart = spark.read.parquet(path)
