@@ -4,8 +4,8 @@ Each stage takes the documents that the one before it left and decides on all of
 them. Its result is written as Parquet before the next stage reads it, so a lost
 executor costs part of one stage.
 
-A document without an id gets one from its text in the first stage, so from there
-on every document can be told from others and dropped.
+A document without an id, or with that of another text, gets one from its text in the
+first stage, so from there on every document can be told from others and dropped.
 
     from corpus_pipeline import run
     tokens = run(spark, "/data/corpus")   # a folder with documents.parquet and benchmark.parquet
@@ -34,8 +34,20 @@ NEAR_DUPLICATE_PERCENT = 80
 
 
 def with_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with ids for those without, from 2**62 on and equal for equal texts."""
-    own = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    """``docs`` with ids for those without, from 2**62 on and equal for equal texts.
+
+    Where different texts share an id, one of them keeps it and the others get ids
+    of their own in the same way.
+    """
+    digest = F.xxhash64("text")
+    texts = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(digest).alias("keeps"), F.max(digest).alias("other"))
+    shared = cut_lineage(texts.where("keeps < other").select("doc_id", "keeps"))
+    if not shared.isEmpty():
+        keeps = if_small(shared.select(F.col("doc_id").alias("shared_id"), "keeps"))
+        found = docs.select(F.struct("*").alias("row")).join(keeps, F.col("row.doc_id") == F.col("shared_id"), "left")
+        row = F.when(F.xxhash64("row.text") != F.col("keeps"), F.col("row").withField("doc_id", F.lit(None).cast("long")))
+        docs = found.select(F.coalesce(row, F.col("row")).alias("row")).select("row.*")
+    own = F.shiftrightunsigned(digest, 2) + F.lit(1 << 62)
     return docs.withColumn("doc_id", F.coalesce("doc_id", own))
 
 
