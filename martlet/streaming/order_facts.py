@@ -48,11 +48,15 @@ def finish_order_facts(partials: DataFrame, config: MartConfig = MartConfig()) -
 
 
 def start_order_facts(
-    spark: SparkSession, inputs: dict[str, str], root: str, config: MartConfig = MartConfig()
+    spark: SparkSession,
+    inputs: dict[str, str],
+    root: str,
+    config: MartConfig = MartConfig(),
+    max_files_per_trigger: int = 1,
 ) -> tuple[StreamingQuery, KeyedCountSink]:
     """Stream the four order tables (table -> folder) into order facts
     stored under ``root``."""
-    stream = envelope_stream(spark, {t: p for t, p in inputs.items() if t in ORDER_TABLES})
+    stream = envelope_stream(spark, {t: p for t, p in inputs.items() if t in ORDER_TABLES}, max_files_per_trigger)
     facts = finish_order_facts(order_fact_partials(stream, config), config)
     sink = KeyedCountSink(spark, f"{root}/order_facts", ["order_id"])
     query = (

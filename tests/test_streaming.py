@@ -134,3 +134,17 @@ def test_streaming_order_facts_follow_late_rows(spark):
     assert o1["first_payment_type"] == "денежный перевод"
     assert o1["used_installments_in_order"] == 1
     assert o1["avg_review_score"] == 4.0
+
+
+def test_order_facts_take_several_files_at_once(spark):
+    from martlet.operators import orders as order_ops
+    from martlet.streaming.order_facts import start_order_facts
+
+    root = f"{shared_root(spark)}/tests/stream_facts_files"
+    chunks = _chunks(spark)
+    folders = _write_chunks(spark, f"{root}/input", chunks)
+    query, sink = start_order_facts(spark, folders, f"{root}/job", max_files_per_trigger=2)
+    run_available(query)
+    expected = order_ops.order_facts(_whole(spark, chunks))
+    assert _rows(sink.read().select(*expected.columns)) == _rows(expected)
+    assert sink.table.committed_versions() == [0]
