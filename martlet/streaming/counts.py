@@ -56,10 +56,12 @@ def daily_status_counts(orders: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("orders"))
 
 
-def start_daily_status_counts(spark: SparkSession, orders_path: str, root: str) -> tuple[StreamingQuery, KeyedCountSink]:
+def start_daily_status_counts(
+    spark: SparkSession, orders_path: str, root: str, max_files_per_trigger: int = 1
+) -> tuple[StreamingQuery, KeyedCountSink]:
     """Stream the orders folder into daily status counts stored under ``root``."""
     sink = KeyedCountSink(spark, f"{root}/daily_status_counts", ["purchase_date", "order_status"])
-    counts = daily_status_counts(table_stream(spark, orders_path, "shop_orders"))
+    counts = daily_status_counts(table_stream(spark, orders_path, "shop_orders", max_files_per_trigger))
     return _start(counts, sink, f"{root}/_checkpoint", "martlet_daily_status_counts"), sink
 
 
@@ -74,12 +76,18 @@ def user_cancellation_counts(orders: DataFrame, buyers: DataFrame, labels: Label
 
 
 def start_user_cancellations(
-    spark: SparkSession, orders_path: str, buyers: DataFrame, root: str, labels: Labels = Labels()
+    spark: SparkSession,
+    orders_path: str,
+    buyers: DataFrame,
+    root: str,
+    labels: Labels = Labels(),
+    max_files_per_trigger: int = 1,
 ) -> tuple[StreamingQuery, KeyedCountSink]:
     """Stream the orders folder against the buyers table into cancellation
     counts stored under ``root``."""
     sink = KeyedCountSink(spark, f"{root}/user_cancellations", ["region", "user_id"])
-    counts = user_cancellation_counts(table_stream(spark, orders_path, "shop_orders"), buyers, labels)
+    orders = table_stream(spark, orders_path, "shop_orders", max_files_per_trigger)
+    counts = user_cancellation_counts(orders, buyers, labels)
     return _start(counts, sink, f"{root}/_checkpoint", "martlet_user_cancellations"), sink
 
 
@@ -104,8 +112,9 @@ class RegionOrderCounts:
         previous = self.counts.read(latest) if latest is not None else None
         self.counts.commit(add_region_matches(previous, tables, landed, before), batch_id)
 
-    def start(self, orders_path: str, buyers_path: str) -> StreamingQuery:
-        stream = envelope_stream(self.spark, {"shop_orders": orders_path, "buyers": buyers_path})
+    def start(self, orders_path: str, buyers_path: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+        inputs = {"shop_orders": orders_path, "buyers": buyers_path}
+        stream = envelope_stream(self.spark, inputs, max_files_per_trigger)
         return (
             stream.writeStream.foreachBatch(self._apply)
             .option("checkpointLocation", f"{self.root}/_checkpoint")
