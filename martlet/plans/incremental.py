@@ -1,13 +1,14 @@
 """Keep the stored feature table current as batches of source rows arrive.
 
-Every batch is first landed as-is under ``<root>/landing/batch=<n>``, one
-subfolder per table, in one write.
-Then only what the batch touches is recomputed from the landed rows:
+Every batch is first landed in tables bucketed by the key they are joined on
+(:class:`BucketedRows`): orders and buyer records by buyer, payments, items and
+reviews by order. Each row is shuffled once, when it arrives; later batches join
+and group all landed rows without moving them again. A batch then
 
-* order facts of the orders the batch mentions (in any of the five tables);
-* the per-pair roll-up, over all named regions, of the (user_id, region)
-  pairs whose orders the batch mentions;
-* region order counts, by adding the matches the batch creates.
+* lands the matches of orders and buyer records that it completes, by order;
+* adds these matches to the region order counts;
+* rolls up the (user_id, region) pairs of the top regions and keeps those whose
+  orders it touches, in any of the five tables.
 
 The stored feature table is the roll-up of the top regions, finished with
 defaults and rounding. When the top regions stay the same, changed pairs are
@@ -15,8 +16,8 @@ merged into it and pairs that no longer qualify are deleted; when they
 change, it is rebuilt from the roll-up. A ledger entry for the batch is
 written last: a batch already applied is skipped, and a batch
 cut short by a failure is applied again from the previous committed state,
-so nothing counts twice. Order facts and pair roll-ups are recomputed whole
-for what the batch touches, and region counts add the batch's matches to the
+so nothing counts twice. Order facts and pair roll-ups are recomputed from landed
+rows, and region counts add the batch's matches to the
 counts of the previous applied batch, so re-running a batch is always safe.
 """
 
@@ -28,9 +29,10 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from martlet.config import MartConfig
-from martlet.operators.customers import finish_mart, orders_with_buyers, pair_rollup, rank_regions
-from martlet.operators.orders import attach_order_facts, order_facts
-from martlet.schemas import MART
+from martlet.operators.customers import finish_mart, orders_with_buyers, pair_aggregates, rank_regions
+from martlet.operators.orders import child_fact_aggregates, child_rows, fact_columns, order_facts
+from martlet.schemas import MART, SOURCE_SCHEMAS
+from martlet.sources.bucketed import BATCH, BucketedRows
 from martlet.sources.envelope import DATA_FIELDS, TABLE_COLUMN, split_envelope, tables_to_envelope
 from martlet.sources.tables import SourceTables, conform
 from martlet.sources.versioned import BatchLedger, VersionedTable
@@ -68,6 +70,26 @@ PAIR_ROLLUP = T.StructType(
     ]
 )
 
+_ORDER_COLUMNS = ["order_id", "buyer_id", "order_status", "order_purchase_ts"]
+_BUYER_COLUMNS = ["buyer_id", "user_id", "region"]
+_PLACED_COLUMNS = ["order_id", "user_id", "region", "order_status", "order_purchase_ts"]
+_CHILD_TABLES = ("order_items", "order_payments", "order_reviews")
+
+
+def _columns(names: list[str]) -> T.StructType:
+    return T.StructType([f for name in names for f in DATA_FIELDS if f.name == name])
+
+
+# Rows of the three child tables together, as child_rows gives them.
+CHILD_ROWS = T.StructType(
+    [
+        T.StructField(TABLE_COLUMN, T.StringType(), True),
+        *_columns(
+            ["order_id", "payment_sequential", "payment_type", "payment_installments", "price", "delivery_cost", "review_score"]
+        ),
+    ]
+)
+
 
 def add_region_matches(
     previous: DataFrame | None, batch: SourceTables, landed: SourceTables, before: SourceTables | None
@@ -144,11 +166,21 @@ class IncrementalMart:
         self.regions = VersionedTable(spark, f"{self.root}/state/region_counts", REGION_COUNTS)
         self.stored = VersionedTable(spark, f"{self.root}/product_user_features", MART)
         self.ledger = BatchLedger(spark, f"{self.root}/_applied")
-        self.landing = Landing(spark, f"{self.root}/landing")
-
-    def landed_sources(self, upto: int, landed: DataFrame | None = None) -> SourceTables:
-        """All rows landed by batches up to ``upto``."""
-        return self.landing.sources(upto, landed)
+        landing = f"{self.root}/landing"
+        self.orders = BucketedRows(spark, f"{landing}/orders", _columns(_ORDER_COLUMNS), "buyer_id")
+        self.buyers = BucketedRows(spark, f"{landing}/buyers", _columns(_BUYER_COLUMNS), "buyer_id")
+        self.children = BucketedRows(spark, f"{landing}/children", CHILD_ROWS, "order_id")
+        self.placed = BucketedRows(spark, f"{landing}/placed", _columns(_PLACED_COLUMNS), "order_id")
+
+    def landed_sources(self, upto: int) -> SourceTables:
+        """All rows landed by batches up to ``upto``, with the columns that the
+        feature table uses."""
+        children = self.children.read(upto)
+        found = {
+            t: children.where(F.col(TABLE_COLUMN) == t).select(*[c for c in SOURCE_SCHEMAS[t].names if c in children.columns])
+            for t in _CHILD_TABLES
+        }
+        return SourceTables.from_dict(found | {"shop_orders": self.orders.read(upto), "buyers": self.buyers.read(upto)})
 
     def applied_batches(self) -> list[int]:
         return self.ledger.applied()
@@ -167,21 +199,25 @@ class IncrementalMart:
             raise ValueError(f"batch {batch_id} arrives after batch {applied[-1]} was applied")
         base = applied[-1] if applied else None
         batch = batch.map(lambda table, df: conform(df, table))
-        self.landing.land(batch_id, batch)
-        envelope = self.landing.envelope()
-        landed = self.landed_sources(batch_id, envelope)
-        before = self.landed_sources(base, envelope) if base is not None else None
-
-        touched_orders = self._touched_orders(batch)
+        self._land(batch, batch_id)
         if self.keep_order_facts:
-            self._refresh_order_facts(landed, touched_orders, batch_id, base)
-        touched_pairs = self._touched_pairs(landed, batch, touched_orders)
-        pairs = self._refresh_pairs(landed, touched_pairs, batch_id, base)
-        top, top_changed = self._refresh_regions(batch, landed, before, batch_id, base)
-        self._refresh_stored(pairs, top, top_changed, touched_pairs, batch_id, base)
+            self._refresh_order_facts(self.landed_sources(batch_id), self._touched_orders(batch), batch_id, base)
+        top, top_changed = self._refresh_regions(batch_id, base)
+        pairs = self._refresh_pairs(top, top_changed, batch_id, base)
+        self._refresh_stored(pairs, batch_id)
         self.ledger.record(batch_id)
         return True
 
+    def _land(self, batch: SourceTables, batch_id: int) -> None:
+        self.orders.write(batch.orders, batch_id)
+        self.buyers.write(batch.buyers, batch_id)
+        self.children.write(child_rows(batch), batch_id)
+        # An order and its buyer record match once, in the batch where the later
+        # of the two arrives.
+        orders = self.orders.read(batch_id).withColumnRenamed(BATCH, "order_batch")
+        matches = orders.join(self.buyers.read(batch_id), "buyer_id")
+        self.placed.write(matches.where(F.greatest("order_batch", BATCH) == batch_id), batch_id)
+
     def _touched_orders(self, batch: SourceTables) -> DataFrame:
         ids = [
             batch.orders.select("order_id"),
@@ -194,12 +230,6 @@ class IncrementalMart:
             touched = touched.unionByName(other)
         return touched.distinct()
 
-    def _touched_pairs(self, landed: SourceTables, batch: SourceTables, touched_orders: DataFrame) -> DataFrame:
-        ob = orders_with_buyers(landed.orders, landed.buyers)
-        via_orders = ob.join(touched_orders, "order_id", "left_semi").select(*_PAIR)
-        via_buyers = ob.join(batch.buyers.select("buyer_id"), "buyer_id", "left_semi").select(*_PAIR)
-        return via_orders.unionByName(via_buyers).where(F.col("region").isNotNull()).distinct()
-
     def _restrict(self, landed: SourceTables, order_ids: DataFrame) -> SourceTables:
         def keep(table: str, df: DataFrame) -> DataFrame:
             if table == "buyers":
@@ -213,35 +243,40 @@ class IncrementalMart:
         # Orders that gained their first payment appear; others are replaced.
         return self.facts.upsert(facts, ["order_id"], batch_id, base, touched=touched)
 
-    def _refresh_pairs(self, landed: SourceTables, touched_pairs: DataFrame, batch_id: int, base: int | None):
-        ob = orders_with_buyers(landed.orders, landed.buyers).join(touched_pairs, _PAIR, "left_semi")
-        enriched = attach_order_facts(ob, self._restrict(landed, ob.select("order_id")), self.config)
-        rolled = pair_rollup(enriched, self.config.labels)
-        return self.pairs.upsert(rolled, _PAIR, batch_id, base, touched=touched_pairs)
-
-    def _refresh_regions(
-        self, batch: SourceTables, landed: SourceTables, before: SourceTables | None, batch_id: int, base: int | None
-    ):
+    def _refresh_regions(self, batch_id: int, base: int | None) -> tuple[list[str], bool]:
+        """The top regions after a batch, and whether they changed."""
+        counts = self.placed.read(batch_id).where(F.col(BATCH) == batch_id).groupBy("region").agg(F.count(F.lit(1)).alias("cnt"))
         previous = self.regions.read(base) if base is not None else None
-        counts = self.regions.commit(add_region_matches(previous, batch, landed, before), batch_id)
-        top = rank_regions(counts, self.config.top_regions).select("region").where(F.col("region").isNotNull())
-        new_top = sorted(r["region"] for r in top.collect())
-        old_top = None
         if previous is not None:
-            old_top = sorted(
-                r["region"]
-                for r in rank_regions(previous, self.config.top_regions).select("region").collect()
-                if r["region"] is not None
-            )
-        return new_top, new_top != old_top
-
-    def _refresh_stored(self, pairs, top, top_changed, touched_pairs, batch_id, base):
-        in_top = F.col("region").isin(*top) if top else F.lit(False)
-        if top_changed or base is None:
-            self.stored.commit(finish_mart(pairs.where(in_top), self.config.fill_missing), batch_id)
-            return
-        changed = finish_mart(pairs.join(touched_pairs, _PAIR, "left_semi").where(in_top), self.config.fill_missing)
-        self.stored.upsert(changed, _PAIR, batch_id, base, touched=touched_pairs)
+            counts = previous.unionByName(counts).groupBy("region").agg(F.sum("cnt").alias("cnt"))
+        new_top = self._top(self.regions.commit(counts, batch_id))
+        return new_top, previous is None or new_top != self._top(previous)
+
+    def _top(self, counts: DataFrame) -> list[str]:
+        ranked = rank_regions(counts, self.config.top_regions).collect()
+        return sorted(r["region"] for r in ranked if r["region"] is not None)
+
+    def _refresh_pairs(self, top: list[str], top_changed: bool, batch_id: int, base: int | None) -> DataFrame:
+        placed = self.placed.read(batch_id).where(F.col("region").isin(*top) if top else F.lit(False))
+        facts = (
+            self.children.read(batch_id)
+            .groupBy("order_id")
+            .agg(*child_fact_aggregates(self.config), F.max(BATCH).alias("child_batch"))
+        )
+        enriched = placed.join(facts, "order_id", "left").select(
+            *_PLACED_COLUMNS, F.greatest(BATCH, "child_batch").alias("touched_by"), *fact_columns(self.config)
+        )
+        rolled = enriched.groupBy(*_PAIR).agg(*pair_aggregates(self.config.labels), F.max("touched_by").alias("touched_by"))
+        if top_changed:
+            return self.pairs.commit(rolled.where(F.col("total_orders") > 0), batch_id)
+        touched = rolled.where(F.col("touched_by") == batch_id).persist()
+        try:
+            return self.pairs.upsert(touched.where(F.col("total_orders") > 0), _PAIR, batch_id, base, touched=touched)
+        finally:
+            touched.unpersist()
+
+    def _refresh_stored(self, pairs: DataFrame, batch_id: int) -> None:
+        self.stored.commit(finish_mart(pairs, self.config.fill_missing), batch_id)
 
     # Results.
     def mart(self) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
-class _Markers:
+class Markers:
     """Empty marker files named by number in one folder of the table's file
     system (local disk, HDFS or object store, as the path says)."""
 
@@ -47,7 +46,7 @@ class VersionedTable:
         self.schema = schema
         self._written_this_run: list[int] = []
         self._versions: set[int] | None = None
-        self._markers = _Markers(spark, f"{self.root}/_commits")
+        self._markers = Markers(spark, f"{self.root}/_commits")
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/v={version}"
@@ -140,7 +139,7 @@ class BatchLedger:
         self.spark = spark
         self.root = root.rstrip("/")
         self._applied: set[int] | None = None
-        self._markers = _Markers(spark, self.root)
+        self._markers = Markers(spark, self.root)
 
     def applied(self) -> list[int]:
         if self._applied is None:

@@ -105,3 +105,27 @@ def test_batch_cut_short_is_applied_again_without_double_counting(spark, monkeyp
     assert _rows(restarted.mart()) == _rows(customers.customer_mart(whole, config))
     counts = {r["region"]: r["cnt"] for r in restarted.region_counts().collect()}
     assert counts == {r["region"]: r["cnt"] for r in customers.region_order_counts(whole.orders, whole.buyers).collect()}
+
+
+def test_landed_rows_join_without_moving_again(spark):
+    from martlet.sources.bucketed import BucketedRows
+
+    root = f"{shared_root(spark)}/tests/bucketed"
+    first, second = (_batch(spark, b) for b in BATCHES[:2])
+    tables = {}
+    for name in ("orders", "buyers"):
+        schema = getattr(first, name).schema
+        tables[name] = BucketedRows(spark, f"{root}/{name}", schema, "buyer_id")
+        for batch_id, batch in enumerate((first, second, second)):
+            # The second batch is delivered twice.
+            tables[name].write(getattr(batch, name), min(batch_id, 1))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = tables["orders"].read(1).drop("batch").join(tables["buyers"].read(1), "buyer_id")
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["order_id"] for r in joined.collect()) == ["o1", "o2"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # A later object on the same folder reads the same rows.
+    assert BucketedRows(spark, f"{root}/buyers", first.buyers.schema, "buyer_id").read(0).count() == 1
