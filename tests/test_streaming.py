@@ -148,3 +148,12 @@ def test_order_facts_take_several_files_at_once(spark):
     expected = order_ops.order_facts(_whole(spark, chunks))
     assert _rows(sink.read().select(*expected.columns)) == _rows(expected)
     assert sink.table.committed_versions() == [0]
+
+
+def test_daily_counts_take_several_files_at_once(spark):
+    root = f"{shared_root(spark)}/tests/stream_daily_files"
+    folders = _write_chunks(spark, f"{root}/input", _chunks(spark))
+    query, sink = start_daily_status_counts(spark, folders["shop_orders"], f"{root}/daily", max_files_per_trigger=2)
+    run_available(query)
+    assert sum(r["orders"] for r in sink.read().collect()) == 4
+    assert sink.table.committed_versions() == [0]
