@@ -157,3 +157,17 @@ def test_daily_counts_take_several_files_at_once(spark):
     run_available(query)
     assert sum(r["orders"] for r in sink.read().collect()) == 4
     assert sink.table.committed_versions() == [0]
+
+
+def test_streamed_reports_and_activity_equal_batch_results(spark):
+    from martlet.operators import reports
+
+    root = f"{shared_root(spark)}/tests/stream_reports"
+    chunks = _chunks(spark)
+    wanted = {"region_stats": reports.region_stats}
+    job = StreamingMart(spark, f"{root}/job", MartConfig(top_regions=2), wanted)
+    run_available(job.start(_write_chunks(spark, f"{root}/input", chunks)))
+    whole = _whole(spark, chunks)
+    mart = customers.customer_mart(whole, MartConfig(top_regions=2))
+    for name, report in wanted.items():
+        assert _rows(job.report(name)) == _rows(report(mart)), name
