@@ -164,7 +164,7 @@ def test_streamed_reports_and_activity_equal_batch_results(spark):
 
     root = f"{shared_root(spark)}/tests/stream_reports"
     chunks = _chunks(spark)
-    wanted = {"region_stats": reports.region_stats}
+    wanted = {"region_stats": reports.region_stats, "first_order_cohorts": reports.first_order_cohorts}
     job = StreamingMart(spark, f"{root}/job", MartConfig(top_regions=2), wanted)
     run_available(job.start(_write_chunks(spark, f"{root}/input", chunks)))
     whole = _whole(spark, chunks)
