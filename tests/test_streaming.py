@@ -171,3 +171,4 @@ def test_streamed_reports_and_activity_equal_batch_results(spark):
     mart = customers.customer_mart(whole, MartConfig(top_regions=2))
     for name, report in wanted.items():
         assert _rows(job.report(name)) == _rows(report(mart)), name
+    assert _rows(job.engine.activity()) == _rows(customers.user_region_activity(whole, MartConfig(top_regions=2)))
