@@ -7,14 +7,19 @@ and group all landed rows without moving them again. A batch then
 
 * lands the matches of orders and buyer records that it completes, by order;
 * adds these matches to the region order counts;
-* rolls up the (user_id, region) pairs of the top regions and keeps those whose
-  orders it touches, in any of the five tables.
-
-The stored feature table is the roll-up of the top regions, finished with
-defaults and rounding. When the top regions stay the same, changed pairs are
-merged into it and pairs that no longer qualify are deleted; when they
-change, it is rebuilt from the roll-up. A ledger entry for the batch is
-written last: a batch already applied is skipped, and a batch
+* works out the facts of the orders that it touches, in any of the five tables,
+  and keeps them by customer;
+* rolls up the (user_id, region) pairs of these orders, in every region, and keeps
+  them by customer.
+
+Only what a batch touches is shuffled and kept, so a batch moves as much as it
+brings, however much landed before. Of the rows kept for an order or a pair, those
+of the latest batch count.
+
+The stored feature table is the latest roll-up of the pairs in the top regions,
+finished with defaults and rounding: changed pairs replace their earlier rows, and
+pairs of a region that is no longer a top region are left out. A ledger entry for
+the batch is written last: a batch already applied is skipped, and a batch
 cut short by a failure is applied again from the previous committed state,
 so nothing counts twice. Order facts and pair roll-ups are recomputed from landed
 rows, and region counts add the batch's matches to the
@@ -23,13 +28,13 @@ counts of the previous applied batch, so re-running a batch is always safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from martlet.config import MartConfig
-from martlet.operators.customers import finish_mart, orders_with_buyers, pair_aggregates, rank_regions
+from martlet.operators.customers import finish_mart, orders_with_buyers, pair_activity, pair_aggregates, rank_regions
 from martlet.operators.orders import child_fact_aggregates, child_rows, fact_columns, order_facts
 from martlet.schemas import MART, SOURCE_SCHEMAS
 from martlet.sources.bucketed import BATCH, BucketedRows
@@ -90,6 +95,23 @@ CHILD_ROWS = T.StructType(
     ]
 )
 
+# Placed orders with their facts, as fact_columns gives them.
+PLACED_FACTS = T.StructType(
+    [
+        *_columns(_PLACED_COLUMNS),
+        T.StructField("has_payment", T.IntegerType(), True),
+        *[f for f in ORDER_FACTS if f.name != "order_id"],
+        T.StructField("has_review", T.IntegerType(), True),
+        T.StructField("counted", T.IntegerType(), True),
+    ]
+)
+
+
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of each key's latest batch."""
+    latest = F.max(BATCH).over(Window.partitionBy(*keys))
+    return rows.withColumn("latest", latest).where(F.col(BATCH) == F.col("latest")).drop("latest")
+
 
 def add_region_matches(
     previous: DataFrame | None, batch: SourceTables, landed: SourceTables, before: SourceTables | None
@@ -162,7 +184,6 @@ class IncrementalMart:
         self.config = config
         self.keep_order_facts = keep_order_facts
         self.facts = VersionedTable(spark, f"{self.root}/state/order_facts", ORDER_FACTS)
-        self.pairs = VersionedTable(spark, f"{self.root}/state/pairs", PAIR_ROLLUP)
         self.regions = VersionedTable(spark, f"{self.root}/state/region_counts", REGION_COUNTS)
         self.stored = VersionedTable(spark, f"{self.root}/product_user_features", MART)
         self.ledger = BatchLedger(spark, f"{self.root}/_applied")
@@ -171,6 +192,8 @@ class IncrementalMart:
         self.buyers = BucketedRows(spark, f"{landing}/buyers", _columns(_BUYER_COLUMNS), "buyer_id")
         self.children = BucketedRows(spark, f"{landing}/children", CHILD_ROWS, "order_id")
         self.placed = BucketedRows(spark, f"{landing}/placed", _columns(_PLACED_COLUMNS), "order_id")
+        self.placed_facts = BucketedRows(spark, f"{self.root}/state/placed_facts", PLACED_FACTS, "user_id")
+        self.pairs = BucketedRows(spark, f"{self.root}/state/pairs", PAIR_ROLLUP, "user_id")
 
     def landed_sources(self, upto: int) -> SourceTables:
         """All rows landed by batches up to ``upto``, with the columns that the
@@ -202,9 +225,10 @@ class IncrementalMart:
         self._land(batch, batch_id)
         if self.keep_order_facts:
             self._refresh_order_facts(self.landed_sources(batch_id), self._touched_orders(batch), batch_id, base)
-        top, top_changed = self._refresh_regions(batch_id, base)
-        pairs = self._refresh_pairs(top, top_changed, batch_id, base)
-        self._refresh_stored(pairs, batch_id)
+        top = self._refresh_regions(batch_id, base)
+        self._refresh_placed_facts(batch_id)
+        self._refresh_pairs(batch_id)
+        self._refresh_stored(self._pairs_of(top, batch_id), batch_id)
         self.ledger.record(batch_id)
         return True
 
@@ -243,37 +267,34 @@ class IncrementalMart:
         # Orders that gained their first payment appear; others are replaced.
         return self.facts.upsert(facts, ["order_id"], batch_id, base, touched=touched)
 
-    def _refresh_regions(self, batch_id: int, base: int | None) -> tuple[list[str], bool]:
-        """The top regions after a batch, and whether they changed."""
-        counts = self.placed.read(batch_id).where(F.col(BATCH) == batch_id).groupBy("region").agg(F.count(F.lit(1)).alias("cnt"))
-        previous = self.regions.read(base) if base is not None else None
-        if previous is not None:
-            counts = previous.unionByName(counts).groupBy("region").agg(F.sum("cnt").alias("cnt"))
-        new_top = self._top(self.regions.commit(counts, batch_id))
-        return new_top, previous is None or new_top != self._top(previous)
+    def _refresh_regions(self, batch_id: int, base: int | None) -> list[str]:
+        """The top regions after a batch."""
+        counts = self.placed.added(batch_id).groupBy("region").agg(F.count(F.lit(1)).alias("cnt"))
+        if base is not None:
+            counts = self.regions.read(base).unionByName(counts).groupBy("region").agg(F.sum("cnt").alias("cnt"))
+        return self._top(self.regions.commit(counts, batch_id))
 
     def _top(self, counts: DataFrame) -> list[str]:
         ranked = rank_regions(counts, self.config.top_regions).collect()
         return sorted(r["region"] for r in ranked if r["region"] is not None)
 
-    def _refresh_pairs(self, top: list[str], top_changed: bool, batch_id: int, base: int | None) -> DataFrame:
-        placed = self.placed.read(batch_id).where(F.col("region").isin(*top) if top else F.lit(False))
-        facts = (
-            self.children.read(batch_id)
-            .groupBy("order_id")
-            .agg(*child_fact_aggregates(self.config), F.max(BATCH).alias("child_batch"))
-        )
-        enriched = placed.join(facts, "order_id", "left").select(
-            *_PLACED_COLUMNS, F.greatest(BATCH, "child_batch").alias("touched_by"), *fact_columns(self.config)
-        )
-        rolled = enriched.groupBy(*_PAIR).agg(*pair_aggregates(self.config.labels), F.max("touched_by").alias("touched_by"))
-        if top_changed:
-            return self.pairs.commit(rolled.where(F.col("total_orders") > 0), batch_id)
-        touched = rolled.where(F.col("touched_by") == batch_id).persist()
-        try:
-            return self.pairs.upsert(touched.where(F.col("total_orders") > 0), _PAIR, batch_id, base, touched=touched)
-        finally:
-            touched.unpersist()
+    def _refresh_placed_facts(self, batch_id: int) -> None:
+        """Keep the facts of the placed orders that a batch touches."""
+        by = [self.children, self.placed]
+        facts = self.children.read_touched(batch_id, by).groupBy("order_id").agg(*child_fact_aggregates(self.config))
+        placed = self.placed.read_touched(batch_id, by).join(facts, "order_id", "left")
+        self.placed_facts.write(placed.select(*_PLACED_COLUMNS, *fact_columns(self.config)), batch_id)
+
+    def _refresh_pairs(self, batch_id: int) -> None:
+        """Keep the roll-up of the pairs whose orders a batch touches."""
+        orders = _latest(self.placed_facts.read_touched(batch_id, [self.placed_facts]), [*_PAIR, "order_id"])
+        rolled = orders.groupBy(*_PAIR).agg(*pair_aggregates(self.config.labels), F.max(BATCH).alias("touched_by"))
+        changed = rolled.where((F.col("touched_by") == batch_id) & (F.col("total_orders") > 0))
+        self.pairs.write(changed, batch_id, in_place=True)
+
+    def _pairs_of(self, regions: list[str], upto: int) -> DataFrame:
+        """The roll-up of all pairs in some regions after batch ``upto``."""
+        return _latest(self.pairs.read(upto).where(F.col("region").isin(*regions) if regions else F.lit(False)), _PAIR)
 
     def _refresh_stored(self, pairs: DataFrame, batch_id: int) -> None:
         self.stored.commit(finish_mart(pairs, self.config.fill_missing), batch_id)
@@ -285,23 +306,10 @@ class IncrementalMart:
 
     def activity(self) -> DataFrame:
         """Per-pair roll-up of the top regions before defaults."""
-        counts = self.regions.read_or_empty()
-        top = rank_regions(counts, self.config.top_regions).select("region").where(F.col("region").isNotNull())
-        rolled = self.pairs.read_or_empty().join(F.broadcast(top), "region", "left_semi")
-        return rolled.select(
-            "region",
-            "user_id",
-            "first_order_ts",
-            "last_order_ts",
-            (F.col("last_order_ts") - F.col("first_order_ts")).alias("lifetime"),
-            "total_orders",
-            "avg_order_rating",
-            "num_orders_with_rating",
-            F.col("cost_sum").cast("decimal(18,2)").alias("total_order_costs"),
-            F.try_divide(F.col("cost_sum").cast("double"), F.col("cost_count").cast("double")).alias("avg_order_cost"),
-            "num_installment_orders",
-            "num_orders_with_promo",
-        )
+        last = self.last_applied()
+        if last is None:
+            return pair_activity(self.spark.createDataFrame([], PAIR_ROLLUP))
+        return pair_activity(self._pairs_of(self._top(self.regions.read(last)), last))
 
     def order_facts(self) -> DataFrame:
         return self.facts.read_or_empty()

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,15 +47,20 @@ class BucketedRows:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, {BATCH} BIGINT) USING parquet "
-                f"PARTITIONED BY ({BATCH}) CLUSTERED BY ({self.key}) INTO {self._buckets} BUCKETS "
+                f"OPTIONS (compression 'zstd') PARTITIONED BY ({BATCH}) CLUSTERED BY ({self.key}) INTO {self._buckets} BUCKETS "
                 f"LOCATION '{place}'"
             )
             self.spark.catalog.recoverPartitions(self.name)
         return self._buckets
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Write the rows of a batch; writing a batch again replaces them."""
-        dealt = rows.select(*self.schema.names).repartition(self._defined(), self.key)
+    def write(self, rows: DataFrame, batch: int, in_place: bool = False) -> None:
+        """Write the rows of a batch; writing a batch again replaces them. Rows that
+        come from a table with the same key and buckets can stay ``in_place``: they
+        aren't shuffled again."""
+        buckets = self._defined()
+        dealt = rows.select(*self.schema.names)
+        if not in_place:
+            dealt = dealt.repartition(buckets, self.key)
         # A micro-batch belongs to a session of its own, which shares the catalog.
         session, view = rows.sparkSession, f"{self.name}_new"
         dealt.createOrReplaceTempView(view)
@@ -65,3 +72,22 @@ class BucketedRows:
         """The rows of all batches up to ``upto``, with their batch."""
         self._defined()
         return self.spark.table(self.name).where(F.col(BATCH) <= upto)
+
+    def added(self, batch: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.read(batch).where(F.col(BATCH) == batch)
+
+    def read_touched(self, batch: int, by: Sequence[BucketedRows]) -> DataFrame:
+        """The rows up to ``batch`` whose key the batch added to one of the tables
+        ``by``, which have this key and these buckets too. Rows without a key are
+        all given, if this table is among them.
+
+        Only the batch's keys are held in memory; the rows stream past them, neither
+        shuffled nor sorted.
+        """
+        rows, found = self.read(batch), F.col(self.key).isNull() if self in by else F.lit(False)
+        for i, table in enumerate(by):
+            keys = table.added(batch).select(self.key).distinct().withColumn(f"touched_{i}", F.lit(True))
+            rows = rows.join(keys.hint("shuffle_hash"), self.key, "left")
+            found = found | F.col(f"touched_{i}").isNotNull()
+        return rows.where(found).select(*self.schema.names, BATCH)

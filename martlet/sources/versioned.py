@@ -84,7 +84,7 @@ class VersionedTable:
         """Write ``df`` as ``version``, mark it committed, and return it as
         read back from storage."""
         out = df if self.schema is None else df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
-        out.write.mode("overwrite").parquet(self._version_path(version))
+        out.write.mode("overwrite").option("compression", "zstd").parquet(self._version_path(version))
         self._markers.add(version)
         self.committed_versions()
         self._versions.add(version)

@@ -4,6 +4,8 @@ far, a repeated batch changes nothing, and a restart resumes."""
 
 from decimal import Decimal
 
+import pytest
+
 from martlet.operators import customers
 from martlet.plans.incremental import IncrementalMart
 from martlet.plans.snapshot import mart_snapshot_diff
@@ -129,3 +131,33 @@ def test_landed_rows_join_without_moving_again(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     # A later object on the same folder reads the same rows.
     assert BucketedRows(spark, f"{root}/buyers", first.buyers.schema, "buyer_id").read(0).count() == 1
+
+
+def test_batch_keeps_only_the_orders_and_pairs_it_touches(spark):
+    from martlet.config import MartConfig
+
+    engine = IncrementalMart(spark, f"{shared_root(spark)}/tests/incremental_touched", MartConfig(top_regions=2))
+    for batch_id, b in enumerate(BATCHES[:3]):
+        engine.apply(batch_id, _batch(spark, b))
+    kept = [sorted(r["order_id"] for r in engine.placed_facts.added(n).collect()) for n in range(3)]
+    # o1 comes first; its payment, item and review come with o2.
+    assert kept == [["o1"], ["o1", "o2"], ["o3", "o4"]]
+    assert [(r["user_id"], r["region"]) for r in engine.pairs.added(2).collect()] == [("u2", "B")]
+    # Finding the touched rows and grouping them by pair shuffles nothing.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rolled = engine.placed_facts.read_touched(2, [engine.placed_facts]).groupBy("user_id", "region").count()
+        assert "Exchange" not in rolled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_kept_tables_are_compressed_with_zstd(spark):
+    from martlet.config import MartConfig
+
+    engine = IncrementalMart(spark, f"{shared_root(spark)}/tests/incremental_zstd", MartConfig(top_regions=2))
+    engine.apply(0, _batch(spark, BATCHES[0]))
+    for table in (engine.mart(), engine.orders.read(0), engine.children.read(0)):
+        files = table.inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
