@@ -161,3 +161,25 @@ def test_kept_tables_are_compressed_with_zstd(spark):
     for table in (engine.mart(), engine.orders.read(0), engine.children.read(0)):
         files = table.inputFiles()
         assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+
+def test_activity_leaves_out_a_batch_that_was_cut_short(spark, monkeypatch):
+    from martlet.config import MartConfig
+
+    config = MartConfig(top_regions=2)
+    engine = IncrementalMart(spark, f"{shared_root(spark)}/tests/incremental_activity", config)
+    assert engine.activity().count() == 0
+    parts = [_batch(spark, b) for b in BATCHES[:3]]
+    for batch_id in range(2):
+        engine.apply(batch_id, parts[batch_id])
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("executor lost")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(engine, "_refresh_stored", fail)
+        engine.apply(2, parts[2])
+    assert _rows(engine.activity()) == _rows(customers.user_region_activity(_union(parts[:2]), config))
+    engine.apply(2, parts[2])
+    assert _rows(engine.activity()) == _rows(customers.user_region_activity(_union(parts), config))
