@@ -183,3 +183,26 @@ def test_activity_leaves_out_a_batch_that_was_cut_short(spark, monkeypatch):
     assert _rows(engine.activity()) == _rows(customers.user_region_activity(_union(parts[:2]), config))
     engine.apply(2, parts[2])
     assert _rows(engine.activity()) == _rows(customers.user_region_activity(_union(parts), config))
+
+
+
+def test_region_that_returns_to_the_top_brings_its_pairs_back(spark):
+    from martlet.config import MartConfig
+
+    config = MartConfig(top_regions=1)
+    engine = IncrementalMart(spark, f"{shared_root(spark)}/tests/incremental_return", config)
+    seen, regions = [], []
+    # Region A leads, B overtakes it, and orders of another customer bring A back.
+    for batch_id, (region, user, count) in enumerate([("A", "u1", 1), ("B", "u2", 2), ("A", "u3", 2)]):
+        ids = [f"{batch_id}-{n}" for n in range(count)]
+        seen.append(
+            make_sources(
+                spark, [(i, i, D, ts("2023-03-01 10:00:00")) for i in ids], [(i, user, region) for i in ids], [],
+                [(i, 1, CARD, 1) for i in ids], [],
+            )
+        )
+        engine.apply(batch_id, seen[-1])
+        assert _rows(engine.mart()) == _rows(customers.customer_mart(_union(seen), config))
+        regions.append({r["region"] for r in engine.mart().collect()})
+    assert regions == [{"A"}, {"B"}, {"A"}]
+    assert {r["user_id"] for r in engine.mart().collect()} == {"u1", "u3"}
