@@ -172,3 +172,26 @@ def test_streamed_reports_and_activity_equal_batch_results(spark):
     for name, report in wanted.items():
         assert _rows(job.report(name)) == _rows(report(mart)), name
     assert _rows(job.engine.activity()) == _rows(customers.user_region_activity(whole, MartConfig(top_regions=2)))
+
+
+def test_late_order_moves_its_customer_to_an_earlier_cohort(spark):
+    from martlet.operators import reports
+
+    root = f"{shared_root(spark)}/tests/stream_late_cohort"
+    card = "банковская карта"
+    first = make_sources(
+        spark,
+        [("o1", "b1", D, ts("2023-03-01 10:00:00")), ("o2", "b2", D, ts("2023-02-01 10:00:00"))],
+        [("b1", "u1", "A"), ("b2", "u2", "A")],
+        [],
+        [("o1", 1, card, 1), ("o2", 1, card, 1)],
+        [],
+    )
+    late = make_sources(spark, [("o3", "b3", D, ts("2023-01-20 10:00:00"))], [("b3", "u1", "A")], [], [("o3", 1, card, 1)], [])
+    job = StreamingMart(spark, f"{root}/job", MartConfig(), {"first_order_cohorts": reports.first_order_cohorts})
+    run_available(job.start(_write_chunks(spark, f"{root}/input", [first, late])))
+    cohorts = {r["month"]: (r["total_users"], r["total_orders"]) for r in job.report("first_order_cohorts").collect()}
+    assert cohorts == {1: (1, 2), 2: (1, 1)}
+    # The late batch keeps its own order and customer, not those that came before.
+    assert [r["order_id"] for r in job.engine.placed_facts.added(1).collect()] == ["o3"]
+    assert [r["user_id"] for r in job.engine.pairs.added(1).collect()] == ["u1"]
